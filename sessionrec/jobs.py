@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from sessionrec.functions.columns import TYPE_NAMES
 from sessionrec.operators import candidates as cand
-from sessionrec.operators import covisit, features, knn, metrics, prepare, profile, ranking, recommend, weights
+from sessionrec.operators import (
+    covisit, factors, features, knn, learn, metrics, prepare, profile, ranking, recommend, weights,
+)
 from sessionrec.plans import features as plan_features
+from sessionrec.plans import ranker_data
 from sessionrec.plans import rules as plan_rules
 from sessionrec.sources import ingest, storage, submissions, tables
+from sessionrec.streaming import jobs as streams
 
 log = logging.getLogger("sessionrec")
 
@@ -616,3 +620,110 @@ def click_recall_validation(spark, data_dir, out_dir: str | None = None):
         F.sum(F.least(F.lit(20), F.size("l"))).cast("long").alias("gt"),
     ).select("sessions", F.coalesce("hits", F.lit(0)).alias("hits"), F.coalesce("gt", F.lit(0)).alias("gt"),
              F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("gt")), F.lit(0.0)).alias("clicks_recall"))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def item_embeddings(spark, data_dir, dim: int = 32, out_dir: str | None = None):
+    """32-wide skip-gram item vectors from the training sessions, written keyed by aid."""
+    vecs = factors.item_embeddings(_train(spark, data_dir), dim=dim)
+    return storage.write_table(vecs, _out(spark, "item_embeddings", out_dir))
+
+
+def recommend_als(spark, data_dir, k: int = 100, out_dir: str | None = None):
+    """Implicit ALS on action weights of the training log plus the test events.
+
+    Session and item factors are written beside the recommendations.
+    """
+    out = _out(spark, "recommend_als", out_dir)
+    storage.checkpoint_root(spark)
+    test = _test(spark, data_dir)
+    logs = tables.unique_events(_train(spark, data_dir).unionByName(test))
+    w = storage.write_table(weights.weights_action(logs), f"{out}/weights")
+    smap = storage.write_table(prepare.dense_index(w, "session", "session_idx"), f"{out}/session_map")
+    imap = storage.write_table(prepare.dense_index(w, "aid", "item_idx"), f"{out}/item_map")
+    recs, sf, itf = factors.als_recommend(w, smap, imap, test, k=k)
+    storage.write_table(sf, f"{out}/session_factors")
+    storage.write_table(itf, f"{out}/item_factors")
+    return storage.write_table(recs, f"{out}/recommendations")
+
+
+def recommend_from_factors(spark, data_dir, k: int = 20):
+    return factors.top_k_by_dot(tables.session_factors(spark, data_dir), tables.item_vectors(spark, data_dir), k)
+
+
+def _ranker_data(spark, data_dir, action: str = "carts"):
+    return ranker_data.stored_ranker_dataset(spark, _train(spark, data_dir), data_dir, action)
+
+
+def _folds(data):
+    return cand.group_folds(data)
+
+
+def ranker_training_dataset(spark, data_dir, action: str = "carts"):
+    """Labelled candidates of the local validation split with the 71 features, written once."""
+    return _ranker_data(spark, data_dir, action)
+
+
+def train_pointwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+    """Boosted-tree classifier, fold 0 validating with early stopping; its validation scores."""
+    data = _ranker_data(spark, data_dir, action)
+    out = _out(spark, "train_pointwise_ranker", out_dir)
+    scores = learn.train_pointwise(data, _folds(data), out)
+    return storage.write_table(scores, f"{out}/valid_scores")
+
+
+def train_pairwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+    """Pairwise boosted ranker, stopped on validation recall at 20; its validation scores."""
+    data = _ranker_data(spark, data_dir, action)
+    out = _out(spark, "train_pairwise_ranker", out_dir)
+    scores, _ = learn.train_pairwise(data, _folds(data), out)
+    return storage.write_table(scores, f"{out}/valid_scores")
+
+
+def out_of_fold_scores(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+    """Five grouped-fold models; every candidate scored by the model that never saw it."""
+    data = _ranker_data(spark, data_dir, action)
+    out = _out(spark, "out_of_fold_scores", out_dir)
+    scores, _ = learn.out_of_fold_scores(data, _folds(data), out, parallel=5)
+    return storage.write_table(scores, f"{out}/scores")
+
+
+def tune_ranker(spark, data_dir, action: str = "carts", n_trials: int = 20, out_dir: str | None = None):
+    """Seeded random search of depth, step and regularisation by out-of-fold macro recall."""
+    data = _ranker_data(spark, data_dir, action)
+    out = _out(spark, "tune_ranker", out_dir)
+    return storage.write_table(learn.tune(data, _folds(data), out, n_trials=n_trials), f"{out}/trials")
+
+
+def feature_importance(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+    """Mean split-gain share of every feature over the five fold models."""
+    data = _ranker_data(spark, data_dir, action)
+    out = _out(spark, "feature_importance", out_dir)
+    _, models = learn.out_of_fold_scores(data, _folds(data), out, parallel=5)
+    return learn.feature_importance(models, learn.feature_columns(data), spark)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """A path pattern for the file stream source that matches the table, file or folder."""
+    return tables.table_path(data_dir, name)[:-1] + "[t]"
+
+
+def ingest_sessions_stream(spark, data_dir, out_dir: str | None = None):
+    """Test session lines read as a stream; the kept events once all are processed."""
+    out = _out(spark, "ingest_sessions_stream", out_dir)
+    return streams.ingest_sessions_stream(
+        spark, _stream_source(data_dir, "test_sessions"), f"{out}/events", f"{out}/checkpoint"
+    )
+
+
+def popular_items_stream(spark, data_dir, k: int = 20, out_dir: str | None = None):
+    """Daily top items per scope from the training log read as a stream."""
+    out = _out(spark, "popular_items_stream", out_dir)
+    return streams.popular_items_stream(
+        spark, _stream_source(data_dir, "train_events"), f"{out}/counts", f"{out}/checkpoint", k
+    )
