@@ -23,18 +23,21 @@ EMBEDDING_DIM = 32
 
 
 def _action_stats(events: DataFrame, key: str, other: str, prefix: str, n_other: str) -> DataFrame:
-    t = F.col("type")
-    agg = events.groupBy(key).agg(
-        ((F.max("ts") - F.min("ts")) / 86_400_000.0).alias("lifetime_days"),
-        F.count(F.lit(1)).alias("n_actions"),
-        F.count_distinct(other).alias(n_other),
-        F.avg(t.cast("double")).alias("buys_rate"),
-        count_distinct_if(t == 0, other).alias("uniq_clicks"),
-        count_distinct_if(t == 1, other).alias("uniq_carts"),
-        count_distinct_if(t == 2, other).alias("uniq_orders"),
-        count_if(t == 0).alias("n_clicks"),
-        count_if(t == 1).alias("n_carts"),
-        count_if(t == 2).alias("n_orders"),
+    from sessionrec.operators.profile import pair_stats, rolled_stats
+
+    s = rolled_stats(pair_stats(events, key, other), key)
+    agg = s.select(
+        key,
+        ((F.col("last_ts") - F.col("first_ts")) / 86_400_000.0).alias("lifetime_days"),
+        F.col("n_events").alias("n_actions"),
+        F.col("n_other").alias(n_other),
+        F.col("mean_type").alias("buys_rate"),
+        F.col("uniq_0").alias("uniq_clicks"),
+        F.col("uniq_1").alias("uniq_carts"),
+        F.col("uniq_2").alias("uniq_orders"),
+        F.col("n_0").alias("n_clicks"),
+        F.col("n_1").alias("n_carts"),
+        F.col("n_2").alias("n_orders"),
     )
     agg = agg.select(
         "*",

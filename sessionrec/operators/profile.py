@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sessionrec.functions.columns import (
     TYPE_NAMES,
     calendar_parts,
-    count_distinct_if,
     count_if,
     safe_ratio,
     top_k_per_group,
@@ -29,31 +28,65 @@ def with_scopes(events: DataFrame) -> DataFrame:
     return events.withColumn("scope", F.explode(F.array(name, F.lit("all"))))
 
 
-def session_profile(events: DataFrame) -> DataFrame:
+def pair_stats(events: DataFrame, key: str, other: str) -> DataFrame:
+    """Per ``(key, other)``: first and last ts, events, summed type codes and events per type.
+
+    The first level of every profile: distinct counts per type become plain
+    counts of pairs at the second level, so no aggregate needs an ``Expand``
+    that copies each event once per distinct column. When the input is
+    hash-partitioned by ``key`` (as :func:`unique_events` leaves it), this level
+    runs without a shuffle.
+    """
     t = F.col("type")
-    return events.groupBy("session").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("aid").alias("n_items"),
-        F.avg(t.cast("double")).alias("mean_type"),
-        count_distinct_if(t == 0, "aid").alias("n_click_items"),
-        count_distinct_if(t == 1, "aid").alias("n_cart_items"),
-        count_distinct_if(t == 2, "aid").alias("n_order_items"),
+    return events.groupBy(key, other).agg(
+        F.min("ts").alias("_min_ts"),
+        F.max("ts").alias("_max_ts"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(t).alias("_type_sum"),
+        count_if(t == 0).alias("_n0"),
+        count_if(t == 1).alias("_n1"),
+        count_if(t == 2).alias("_n2"),
+    )
+
+
+def rolled_stats(pairs: DataFrame, key: str) -> DataFrame:
+    """Second level of :func:`pair_stats`: per ``key`` first/last ts, events, distinct others,
+    mean type code, distinct others per type and events per type."""
+    n = F.sum("_n")
+    return pairs.groupBy(key).agg(
+        F.min("_min_ts").alias("first_ts"),
+        F.max("_max_ts").alias("last_ts"),
+        n.alias("n_events"),
+        F.count(F.lit(1)).alias("n_other"),
+        (F.sum("_type_sum") / n).cast("double").alias("mean_type"),
+        count_if(F.col("_n0") > 0).alias("uniq_0"),
+        count_if(F.col("_n1") > 0).alias("uniq_1"),
+        count_if(F.col("_n2") > 0).alias("uniq_2"),
+        F.sum("_n0").alias("n_0"),
+        F.sum("_n1").alias("n_1"),
+        F.sum("_n2").alias("n_2"),
+    )
+
+
+def session_profile(events: DataFrame) -> DataFrame:
+    s = rolled_stats(pair_stats(events, "session", "aid"), "session")
+    return s.select(
+        "session", "first_ts", "last_ts", "n_events",
+        F.col("n_other").alias("n_items"), "mean_type",
+        F.col("uniq_0").alias("n_click_items"),
+        F.col("uniq_1").alias("n_cart_items"),
+        F.col("uniq_2").alias("n_order_items"),
     )
 
 
 def item_profile(events: DataFrame) -> DataFrame:
-    t = F.col("type")
-    return events.groupBy("aid").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("session").alias("n_sessions"),
-        F.avg(t.cast("double")).alias("mean_type"),
-        count_distinct_if(t == 0, "session").alias("n_click_sessions"),
-        count_distinct_if(t == 1, "session").alias("n_cart_sessions"),
-        count_distinct_if(t == 2, "session").alias("n_order_sessions"),
+    s = rolled_stats(pair_stats(events, "aid", "session"), "aid")
+    return s.select(
+        "aid", "first_ts", "last_ts", "n_events",
+        F.col("n_other").alias("n_sessions"), "mean_type",
+        F.col("uniq_0").alias("n_click_sessions"),
+        F.col("uniq_1").alias("n_cart_sessions"),
+        F.col("uniq_2").alias("n_order_sessions"),
     )
 
 

@@ -24,20 +24,35 @@ from sessionrec.sources.tables import unique_events
 
 def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50, seed: int = 42,
                    vectors: DataFrame | None = None, rule_k: int = 200, knn_k: int = 100) -> DataFrame:
-    """``session, aid, type, target`` and 71 numeric features for one action type."""
+    """``session, aid, type, target`` and 71 numeric features for one action type.
+
+    Every stage that later stages read more than once (the split, the rule and
+    kNN candidates, the sampled labels, the vectors) is written once to the
+    shared checkpoint folder and read back: no stage is recomputed, and a lost
+    executor replays at most one stage.
+    """
+    spark = events.sparkSession
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return storage.materialize(df, spark, f"ranker_{action}_{name}")
+
     train, valid_input, labels = validation_split(events)
-    ranks = plan_rules.rule_candidates(train, valid_input, rule_k)
-    knn = plan_features.knn_runs(train, valid_input, knn_k)
+    train, valid_input, labels = keep(train, "train"), keep(valid_input, "input"), keep(labels, "labels")
+    ranks = keep(plan_rules.rule_candidates(train, valid_input, rule_k), "rule_candidates")
+    knn = {name: keep(df, name) for name, df in plan_features.knn_runs(train, valid_input, knn_k).items()}
     pairs = ranks.select("session", "aid")
     for df in knn.values():
         pairs = pairs.unionByName(df.select("session", "aid"))
     pairs = pairs.distinct()
     labelled = cand.label_candidates(pairs.withColumn("type", F.lit(action)), labels)
-    labelled = cand.sample_negatives(cand.sessions_with_positives(labelled), negatives, seed)
+    labelled = keep(cand.sample_negatives(cand.sessions_with_positives(labelled), negatives, seed), "sampled")
     if vectors is None:
-        vectors = item_embeddings(unique_events(train.unionByName(valid_input)))
-    scores = feat.source_score_features(ranks, knn)
+        vectors = keep(item_embeddings(unique_events(train.unionByName(valid_input))), "vectors")
     kept = labelled.select("session", "aid")
+    scores = feat.source_score_features(
+        ranks.join(kept, ["session", "aid"], "left_semi"),
+        {n: df.join(kept, ["session", "aid"], "left_semi") for n, df in knn.items()},
+    )
     groups = plan_features.candidate_features(kept, valid_input, train, vectors, scores)
     return feat.assemble_features(labelled.select("session", "aid", "type", "target"), groups)
 
