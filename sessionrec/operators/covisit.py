@@ -134,3 +134,28 @@ def next_item_transitions(events: DataFrame, k: int = 50) -> DataFrame:
     counts = tr.groupBy("aid", "aid_next").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, "aid", [F.col("n").desc(), F.col("aid_next")], k)
     return top.select("aid", "aid_next", "n", F.col("rank").cast("int"))
+
+
+def covisit_day_matrices(events: DataFrame, period_ms: int = DAY_MS, max_events: int = MAX_SESSION_EVENTS,
+                         time_range=None) -> DataFrame:
+    """The carts-orders and clicks matrices from one self-join: ``(aid, aid_right, carts_orders, clicks)``.
+
+    Both keep each session's latest events of all types and pair them within
+    the same window, so one join and one aggregate per session and item pair
+    serve both: which right types occur gives the carts-orders vote, the latest
+    ``e.ts`` the clicks vote. A pair absent from one matrix cannot occur.
+    """
+    t0, t1 = time_range if time_range is not None else log_time_range(events)
+    pairs = session_pairs(latest_events(events, None, max_events), period_ms)
+    per = pairs.groupBy("session", "aid", "aid_right").agg(
+        F.max("ts").alias("ts"),
+        *[F.max((F.col("type_right") == t).cast("int")).alias(f"_has{t}") for t in range(3)],
+    )
+    co_vote = sum(F.lit(w) * F.col(f"_has{t}") for t, w in enumerate(CARTS_ORDERS_TYPE_WEIGHT))
+    if t1 == t0:
+        clk_vote = F.lit(1.0)
+    else:
+        clk_vote = F.lit(1.0) + F.lit(3.0) * (F.col("ts") - F.lit(t0)) / F.lit(float(t1 - t0))
+    return per.groupBy("aid", "aid_right").agg(
+        F.sum(co_vote).cast("double").alias("carts_orders"), F.sum(clk_vote).alias("clicks")
+    )

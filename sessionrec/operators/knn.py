@@ -83,3 +83,66 @@ def knn_scores(session_weights: DataFrame, neighbors: DataFrame, k: int = 100,
         scored = scored.join(session_weights.select("session", "aid"), ["session", "aid"], "left_anti")
     top = top_k_per_group(scored, "session", [F.col("score").desc(), F.col("aid")], k)
     return top.select("session", "aid", "score", F.col("rank").cast("int"))
+
+
+def with_idf(x: DataFrame) -> DataFrame:
+    """Adds ``_idf = ln(N / (1 + d(s)))`` to ``(session, aid, ...)``: N distinct items overall, d in the session.
+
+    ``N`` is one scalar; ``d`` is joined back on ``session``, which the input is
+    already partitioned by, so the join adds no shuffle.
+    """
+    n_items = x.select("aid").distinct().count()
+    d = x.groupBy("session").agg(F.count(F.lit(1)).alias("_d"))
+    return x.join(d, "session").withColumn("_idf", F.log(F.lit(float(n_items)) / (F.lit(1.0) + F.col("_d"))))
+
+
+def item_knn_multi(x: DataFrame, ks: dict[str, int]) -> DataFrame:
+    """Cosine kNN for several item-column weightings in one pass: ``(run, aid, aid_right, sim, rank)``.
+
+    ``x`` is ``(session, aid, <run>...)`` with one weight column per run and
+    ``ks`` the neighbours kept per run. The session self-join and the pair
+    aggregate, the expensive steps, run once for all runs; each run keeps its
+    own top ``k`` (sim rounded to 9 places, ties by smaller aid_right). Items
+    whose column has zero norm in a run have no edges in that run.
+    """
+    runs = list(ks)
+    norms = x.groupBy("aid").agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(f"_n_{c}") for c in runs])
+    y = x.join(norms, "aid").select(
+        "session", "aid",
+        *[F.when(F.col(f"_n_{c}") > 0, F.col(c) / F.col(f"_n_{c}")).alias(c) for c in runs],
+    )
+    right = y.select("session", F.col("aid").alias("aid_right"), *[F.col(c).alias(f"_r_{c}") for c in runs])
+    sims = y.join(right, "session").groupBy("aid", "aid_right").agg(
+        *[F.sum(F.col(c) * F.col(f"_r_{c}")).alias(c) for c in runs]
+    )
+    long = sims.select(
+        "aid", "aid_right",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("run"), round9(c).alias("sim")) for c in runs])).alias("_s"),
+    ).select(F.col("_s.run").alias("run"), "aid", "aid_right", F.col("_s.sim").alias("sim")).filter(
+        F.col("sim").isNotNull()
+    )
+    top = top_k_per_group(long, ["run", "aid"], [F.col("sim").desc(), F.col("aid_right")], max(ks.values()))
+    k_of_run = F.lit(None).cast("int")
+    for c, k in ks.items():
+        k_of_run = F.when(F.col("run") == c, F.lit(k)).otherwise(k_of_run)
+    return top.filter(F.col("rank") <= k_of_run).select("run", "aid", "aid_right", "sim", F.col("rank").cast("int"))
+
+
+def knn_scores_multi(session_x: DataFrame, neighbors: DataFrame, weight_of_run: dict[str, str],
+                     k: int = 100) -> DataFrame:
+    """:func:`knn_scores` for several runs in one join: ``(run, session, aid, score, rank)``.
+
+    ``session_x`` is ``(session, aid, <weight column>...)``; ``weight_of_run``
+    names the weight column each run of ``neighbors`` multiplies.
+    """
+    w = session_x.select(
+        "session", F.col("aid").alias("_src"),
+        F.explode(F.array(*[F.struct(F.lit(r).alias("run"), F.col(c).alias("weight"))
+                            for r, c in weight_of_run.items()])).alias("_w"),
+    ).select("session", "_src", "_w.run", "_w.weight")
+    nb = neighbors.select("run", F.col("aid").alias("_src"), F.col("aid_right").alias("aid"), "sim")
+    scored = w.join(nb, ["run", "_src"]).groupBy("run", "session", "aid").agg(
+        F.sum(F.col("weight") * F.col("sim")).alias("score")
+    ).withColumn("score", round9("score"))
+    top = top_k_per_group(scored, ["run", "session"], [F.col("score").desc(), F.col("aid")], k)
+    return top.select("run", "session", "aid", "score", F.col("rank").cast("int"))

@@ -51,3 +51,14 @@ def weights_orders(events: DataFrame) -> DataFrame:
         .groupBy("session", "aid")
         .agg(F.count_distinct("ts").cast("double").alias("weight"))
     )
+
+
+def weights_action_and_recency(events: DataFrame, a: float = 0.1) -> DataFrame:
+    """``(session, aid, action, recency)``: :func:`weights_action` and :func:`weights_recency`
+    in one aggregate, so models that use both read one table keyed once."""
+    p = with_positions(events)
+    term = recency("pos", "n", a) * _by_type(RECENCY_MULTIPLIERS)
+    return p.groupBy("session", "aid").agg(
+        F.sum(_by_type(ACTION_POINTS)).cast("double").alias("action"),
+        F.sum(term).alias("recency"),
+    )

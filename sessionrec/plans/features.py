@@ -8,11 +8,12 @@ session, item, repeat and history statistics (32): 71 features.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sessionrec.operators import features as feat
 from sessionrec.operators import knn
-from sessionrec.operators.weights import weights_action, weights_recency
-from sessionrec.plans.rules import full_matrices
+from sessionrec.operators.weights import weights_action, weights_action_and_recency, weights_recency
+from sessionrec.plans.rules import merged_full_edges
 from sessionrec.sources.tables import unique_events
 
 KNN_RUNS = {
@@ -22,28 +23,41 @@ KNN_RUNS = {
     "knn_recency_tfidf": (weights_recency, True, 200),
 }
 
+_WEIGHT_COLUMN = {weights_action: "action", weights_recency: "recency"}
+
 RECENT_SLOTS = list(range(feat.N_RECENT))
 LAST_SLOTS = [0, 1, 2]
 MATRICES = ["co", "b2b", "clk"]
 
 
-def knn_runs(train: DataFrame, events: DataFrame, k: int = 100, runs=tuple(KNN_RUNS)) -> dict[str, DataFrame]:
-    """Item-kNN scores ``(session, aid, score, rank)`` of the sessions of ``events`` per run.
+def knn_long(train: DataFrame, events: DataFrame, k: int = 100, runs=tuple(KNN_RUNS)) -> DataFrame:
+    """Item-kNN scores ``(run, session, aid, score, rank)`` of the sessions of ``events`` for all runs.
 
-    Neighbours come from ``train`` with the run's weighting; session weights from
-    ``events`` with the same weighting.
+    Neighbours come from ``train`` with each run's weighting, session weights from
+    ``events`` with the same weighting. Both weightings come from one aggregate,
+    and all runs share one session self-join and one scoring join.
     """
-    out = {}
-    for name in runs:
-        wfn, tfidf, nk = KNN_RUNS[name]
-        nb = knn.item_knn(wfn(train), nk, tfidf=tfidf)
-        out[name] = knn.knn_scores(wfn(events), nb, k)
-    return out
+    tw = weights_action_and_recency(train)
+    src = {n: _WEIGHT_COLUMN[KNN_RUNS[n][0]] for n in runs}
+    x = knn.with_idf(tw).select(
+        "session", "aid",
+        *[(F.sqrt(src[n]) * F.col("_idf") if KNN_RUNS[n][1] else F.col(src[n])).alias(n) for n in runs],
+    )
+    nb = knn.item_knn_multi(x, {n: KNN_RUNS[n][2] for n in runs})
+    return knn.knn_scores_multi(weights_action_and_recency(events), nb, src, k)
+
+
+def knn_runs(train: DataFrame, events: DataFrame, k: int = 100, runs=tuple(KNN_RUNS),
+             long: DataFrame | None = None) -> dict[str, DataFrame]:
+    """:func:`knn_long` split per run into ``(session, aid, score, rank)`` tables."""
+    if long is None:
+        long = knn_long(train, events, k, runs)
+    return {n: long.filter(F.col("run") == n).select("session", "aid", "score", "rank") for n in runs}
 
 
 def covisit_anchor_features(cands: DataFrame, events: DataFrame, train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Co-visitation weights candidate → recent items (15) and → last-by-type items (9)."""
-    edges = feat.merged_edges(full_matrices(train))
+    edges = merged_full_edges(train)
     recent = feat.anchor_edge_features(
         cands, feat.recent_anchors(events), edges, MATRICES, RECENT_SLOTS, lambda n, s: f"{n}_{s}"
     )

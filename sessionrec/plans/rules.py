@@ -17,24 +17,47 @@ from sessionrec.sources.tables import unique_events
 
 
 def pruned_matrices(log: DataFrame, names=("clicks", "carts_orders", "buy2buy")) -> dict[str, DataFrame]:
-    """The pruned neighbour lists ``(aid, aid_right, weight, rank)`` of the named matrices."""
+    """The pruned neighbour lists ``(aid, aid_right, weight, rank)`` of the named matrices.
+
+    Carts-orders and clicks share one self-join when both are asked for.
+    """
     builders = {
         "clicks": covisit.covisit_clicks,
         "carts_orders": covisit.covisit_carts_orders,
         "buy2buy": covisit.covisit_buy2buy,
     }
-    return {n: covisit.top_neighbors(builders[n](log), covisit.TOP_NEIGHBORS[n]) for n in names}
+    edges = {}
+    if "clicks" in names and "carts_orders" in names:
+        day = covisit.covisit_day_matrices(log)
+        for n in ("clicks", "carts_orders"):
+            edges[n] = day.select("aid", "aid_right", F.col(n).alias("weight"))
+    for n in names:
+        if n not in edges:
+            edges[n] = builders[n](log)
+    return {n: covisit.top_neighbors(edges[n], covisit.TOP_NEIGHBORS[n]) for n in names}
 
 
 def full_matrices(log: DataFrame) -> dict[str, DataFrame]:
     """The unpruned edge tables of the three matrices, named ``co``, ``b2b`` and ``clk``."""
+    day = covisit.covisit_day_matrices(log)
     return {
-        "co": covisit.covisit_carts_orders(log),
+        "co": day.select("aid", "aid_right", F.col("carts_orders").alias("weight")),
         "b2b": covisit.covisit_buy2buy(log),
-        "clk": covisit.covisit_clicks(log),
+        "clk": day.select("aid", "aid_right", F.col("clicks").alias("weight")),
     }
 
 
+def merged_full_edges(log: DataFrame) -> DataFrame:
+    """``(aid, aid_right, co, b2b, clk)``: the three unpruned matrices in one edge table, 0 where absent."""
+    day = covisit.covisit_day_matrices(log).select(
+        "aid", "aid_right", F.col("carts_orders").alias("co"), F.col("clicks").alias("clk")
+    )
+    b2b = covisit.covisit_buy2buy(log).select("aid", "aid_right", F.col("weight").alias("b2b"))
+    return day.join(b2b, ["aid", "aid_right"], "full_outer").select(
+        "aid", "aid_right", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("co", "b2b", "clk")]
+    )
+
+
 def rule_lists(train: DataFrame, events: DataFrame, k: int = 20, types=("clicks", "carts", "orders"),
                lists: dict | None = None) -> dict[str, DataFrame]:
     """Rule lists ``(session, aid, rank)`` per action type for the sessions of ``events``.
