@@ -466,10 +466,15 @@ def embedding_columns(spark, data_dir):
     return features.embedding_columns(_candidate_pairs(spark, data_dir), tables.item_vectors(spark, data_dir))
 
 
+def _source_scores(spark, train, test):
+    """Rule ranks and the four kNN scores per candidate; the two inputs are written once each."""
+    ranks = storage.materialize(plan_rules.rule_candidates(train, test, 200), spark, "rule_candidates")
+    long = storage.materialize(plan_features.knn_long(train, test, 100), spark, "knn_scores")
+    return features.source_score_features(ranks, plan_features.knn_runs(train, test, 100, long=long))
+
+
 def source_score_features(spark, data_dir):
-    train, test = _train(spark, data_dir), _test(spark, data_dir)
-    ranks = plan_rules.rule_candidates(train, test, 200)
-    return features.source_score_features(ranks, plan_features.knn_runs(train, test, 100))
+    return _source_scores(spark, _train(spark, data_dir), _test(spark, data_dir))
 
 
 def entity_features(spark, data_dir):
@@ -483,8 +488,7 @@ def assemble_features(spark, data_dir, sessions: DataFrame | None = None):
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     labelled = label_candidates(spark, data_dir)
     pairs = labelled.select("session", "aid").distinct()
-    ranks = plan_rules.rule_candidates(train, test, 200)
-    scores = features.source_score_features(ranks, plan_features.knn_runs(train, test, 100))
+    scores = _source_scores(spark, train, test)
     groups = plan_features.candidate_features(pairs, test, train, tables.item_vectors(spark, data_dir), scores)
     return features.assemble_features(labelled, groups, sessions)
 

@@ -39,7 +39,8 @@ def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50
     train, valid_input, labels = validation_split(events)
     train, valid_input, labels = keep(train, "train"), keep(valid_input, "input"), keep(labels, "labels")
     ranks = keep(plan_rules.rule_candidates(train, valid_input, rule_k), "rule_candidates")
-    knn = {name: keep(df, name) for name, df in plan_features.knn_runs(train, valid_input, knn_k).items()}
+    knn = plan_features.knn_runs(train, valid_input, knn_k,
+                                 long=keep(plan_features.knn_long(train, valid_input, knn_k), "knn"))
     pairs = ranks.select("session", "aid")
     for df in knn.values():
         pairs = pairs.unionByName(df.select("session", "aid"))
