@@ -24,8 +24,8 @@ from sessionrec.sources.tables import read_table
 
 #: Distances between the letters of a triple, and the factor for each skipped letter.
 GAPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
-DECAY = 0.6
-LANDMARKS = 400
+DECAY = 0.4
+LANDMARKS = 1000
 _KINDS = 64
 _WORD_START = 63
 
@@ -123,8 +123,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "toxic", "clean"])
 
 
-def _kernel_features(words: list[bytes]) -> np.ndarray:
-    """One row per word with its weight at every triple that any of the words holds; and those triples."""
+def _rate_words(model: Model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = utf8(batch["word"].cast(pa.large_binary()).view(pa.large_string()))
+            scores = word_scores(model, data, at[:-1], at[1:]) if len(data) else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+    return run
+
+
+def _kernel_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every triple of every word: the word's index, the triple's code, and its weight in a word of length 1."""
     data = np.frombuffer(b"".join(words), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     starts = ends - [len(w) for w in words]
@@ -197,8 +206,11 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, most_words: int = 2_000) -> Model | None:
     """Fit the model on the documents that ``labels`` (doc_id, toxic) marks.
 
-    At most ``most_labels`` labelled rows are used, chosen by a hash of doc_id, and at most ``most_words`` words of
-    each class: those whose share among toxic texts is significantly higher, and the most frequent others.
+    At most ``most_labels`` labelled rows are used, chosen by a hash of doc_id. The toxic words are those that, whole
+    or by a beginning that inflected forms share, stand significantly more often in toxic texts, and in 2 per cent of
+    these at least, which keeps out words of texts copied a few times. The clean words are the most frequent others.
+    Both lists hold ``most_words`` at most. After each of three fits, the words of clean texts that score highest
+    join the clean side.
     Returns None when the labels hold no clean or no significantly toxic words to learn from.
     """
     spark = documents.sparkSession
@@ -217,13 +229,25 @@ def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, mo
     def term(seen, expected):
         return F.when(seen > 0, 2 * seen * F.log(seen / (both * expected))).otherwise(0.0)
 
-    scored = counts.withColumn("evidence", term(F.col("toxic"), share) + term(F.col("clean"), 1 - share))
-    toxic_side = (F.col("toxic") > 2 * share * both) & (F.col("evidence") > 20)
-    toxic = [bytes(r["word"]) for r in scored.where(toxic_side).orderBy(F.desc("evidence"), "word").limit(most_words).collect()]
+    headed = counts.select("word", "toxic", "clean", F.explode(F.array_distinct(F.array(
+        *[F.substring("word", 1, n) for n in (4, 5, 6)], "word"))).alias("head"))
+    heads = headed.groupBy("head").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).select(
+        "head", ((F.col("toxic") > 0.95 * both)
+                 & (term(F.col("toxic"), share) + term(F.col("clean"), 1 - share) > 30)).alias("marked"))
+    toxic_side = F.col("marked") & (F.col("clean") == 0) & (F.col("toxic") >= 0.02 * size[1])
+    scored = materialize(headed.join(heads, "head").groupBy("word").agg(
+        F.first("toxic").alias("toxic"), F.first("clean").alias("clean"), F.max("marked").alias("marked")), spark, "word_evidence")
+    toxic = [bytes(r["word"]) for r in scored.where(toxic_side).orderBy(F.desc("toxic"), "word").limit(most_words).collect()]
     clean = [bytes(r["word"]) for r in scored.where(~toxic_side & (F.col("clean") > 0)).orderBy(
-        F.desc("clean"), F.xxhash64("word")).limit(2 * most_words).collect()]
+        F.desc("clean"), F.xxhash64("word")).limit(most_words).collect()]
     if not toxic or not clean:
         return None
+    for _ in range(3):
+        model = Model(*fit_words(toxic, clean), np.zeros(3))
+        rated = scored.select("word", "clean", "toxic", toxic_side.alias("known")).mapInArrow(
+            _rate_words(model), "word binary, clean long, toxic long, known boolean, score double")
+        hard = rated.where("clean > 0 and not known").orderBy(F.desc("score"), "word").limit(most_words).collect()
+        clean = list(dict.fromkeys([bytes(r["word"]) for r in hard if r["score"] > -1] + clean))
     model = Model(*fit_words(toxic, clean), np.zeros(3))
 
     def rate(batches):
