@@ -69,12 +69,17 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, at)
 
 
-def word_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A code for each word, the same wherever the word stands."""
+def run_codes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A code for the values from each start to the next, the same wherever the run stands; zeros do not count."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers_up_to(len(data))
-    return mix(np.add.reduceat(_VALUE[data] * up[:len(data)], starts) * down[starts])
+    up, down = _powers_up_to(len(values))
+    return mix(np.add.reduceat(values * up[:len(values)], starts) * down[starts])
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A code for each word, whatever the case of A-Z."""
+    return run_codes(_VALUE[data], starts)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
