@@ -261,23 +261,26 @@ def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, mo
     return model
 
 
-def score_toxicity(documents: DataFrame, model: Model | None, threshold: float = 0.7) -> DataFrame:
-    """The documents with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) added.
+def toxicity(text: Column, model: Model | None) -> Column:
+    """Probability (0 to 1) that a text is toxic. Only the text counts.
 
-    Only the text counts. Null and empty texts have no words and score near 0; without a model every score is 0.
-    Columns named score or predicted are replaced.
+    Null and empty texts have no words and score near 0; without a model every score is 0.
     """
     if model is None:
-        return documents.withColumn("score", F.lit(0.0)).withColumn("predicted", F.lit(0))
+        return F.lit(0.0)
 
     @F.pandas_udf("double")
-    def score(texts):
+    def score(texts: pd.Series) -> pd.Series:
         features = text_features(model, pa.Array.from_pandas(texts, type=pa.string()))
-        return pd.Series(1 / (1 + np.exp(-np.clip(
-            np.hstack([features, np.ones((len(features), 1))]) @ model.curve, -30, 30))))
+        values = np.hstack([features, np.ones((len(features), 1))]) @ model.curve
+        return pd.Series(1 / (1 + np.exp(-np.clip(values, -30, 30))))
 
-    return documents.withColumn("score", score("text")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+    return score(text)
+
+
+def drop_toxic(documents: DataFrame, model: Model | None, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    return documents.where(toxicity(F.col("text"), model) < threshold)
 
 
 def held_out(doc_id) -> Column:
@@ -289,5 +292,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_toxicity(documents, train(documents, labels)).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                              toxicity(F.col("text"), train(documents, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
