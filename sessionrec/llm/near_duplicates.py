@@ -185,7 +185,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 3) ->
     parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     groups = pairs.join(parts, "pivot").groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "parts")).alias("groups"))
     links = (
-        docs.join(groups, "doc_id")
+        docs.join(groups.hint("shuffle_hash"), "doc_id")
         .mapInArrow(_members(width), "pivot long, cell long, part long, doc_id long, sketch binary, shingles binary")
         .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell")
         .mapInArrow(_confirm(percent), "a long, b long"))
