@@ -21,7 +21,7 @@ from sessionrec.sources.tables import read_table
 
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    return documents.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(documents.columns)
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def remove_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str)
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents, repeated or left out so that each source comes near its target share of the words."""
     copies = mix_sources(documents).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return documents.join(copies, "doc_id").withColumn(
+    return documents.join(copies.hint("shuffle_hash"), "doc_id").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
 
 

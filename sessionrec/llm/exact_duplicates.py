@@ -52,7 +52,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     hashes = known.select(*_ROW, F.explode("hashes").alias("hash"))
     once = hashes.groupBy("hash").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in _ROW]).where("n = 1")
     copied = materialize(known.join(once, _ROW, "left_anti").select(_ROW).distinct(), spark, "copied")
-    values = docs.join(copied, _ROW).select(*_ROW, F.posexplode(blocks).alias("place", "block")).distinct()
+    values = docs.join(copied.hint("shuffle_hash"), _ROW).select(*_ROW, F.posexplode(blocks).alias("place", "block")).distinct()
     named = _number(values, ["block"])
     while (named.agg(F.max("place")).first()[0] or 0) > 0:
         half = F.floor(F.col("place") / 2).cast("int").alias("place")
