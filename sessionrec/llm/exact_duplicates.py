@@ -18,9 +18,9 @@ _ROW = ["doc_id", "mark"]
 
 
 def _number(values: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace ``columns`` by ``name``: the number of their content in sorted order."""
+    """Replace ``columns`` by ``name``: a number for each distinct content, counted along sorted partitions."""
     spark = values.sparkSession
-    names = materialize(values.select(columns).distinct().orderBy(*columns).withColumn(
+    names = materialize(values.select(columns).distinct().sortWithinPartitions(*columns).withColumn(
         "name", F.monotonically_increasing_id()), spark, "names")
     names = names.select("name", *[F.col(c).alias(f"of_{c}") for c in columns])
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in columns]
@@ -52,7 +52,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     hashes = known.select(*_ROW, F.explode("hashes").alias("hash"))
     once = hashes.groupBy("hash").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in _ROW]).where("n = 1")
     copied = materialize(known.join(once, _ROW, "left_anti").select(_ROW).distinct(), spark, "copied")
-    values = docs.join(copied.hint("shuffle_hash"), _ROW).select(*_ROW, F.posexplode(blocks).alias("place", "block")).distinct()
+    values = materialize(docs.join(copied.hint("shuffle_hash"), _ROW).select(
+        *_ROW, F.posexplode(blocks).alias("place", "block")), spark, "copied_blocks")
     named = _number(values, ["block"])
     while (named.agg(F.max("place")).first()[0] or 0) > 0:
         half = F.floor(F.col("place") / 2).cast("int").alias("place")
@@ -61,7 +62,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
             F.max(F.when(F.col("place") % 2 == 1, F.col("name"))).alias("right"))
         named = _number(pairs, ["left", "right"])
 
-    named = materialize(known.drop("hashes").join(named.drop("place"), _ROW, "left"), spark, "identities")
+    named = materialize(known.drop("hashes").join(named.select(*_ROW, "name").distinct(), _ROW, "left"), spark, "identities")
     best = F.struct("chars", (-F.col("doc_id")).alias("first"))
     groups = materialize(named.where("name is not null").groupBy("name").agg(
         (-F.max(best)["first"]).alias("keep"), F.count("*").alias("size")), spark, "groups")
