@@ -68,7 +68,7 @@ def _exchange(size: int, least: int, held: list[int], lengths: list[int]) -> lis
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search that empties bins: the emptiest one gives its pieces to fuller underfull bins.
+    """Local search that empties bins: the emptier ones give their pieces to fuller underfull bins.
 
     A piece moves where it fits; else it is exchanged for one or two pieces that are shorter together. Each step adds
     to the sum of squared fills, so the search ends: when no step is left, or when as few bins remain as the total
@@ -76,29 +76,29 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     least_bins = -(-sum(fill) // capacity)
-    under = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
-    left = len(bins)
-    while left > least_bins and len(under) > 1:
-        low, changed = under[0], False
-        for i in sorted(bins[low], key=lambda i: -lengths[i]):
-            for k in reversed(under[1:]):
-                room = capacity - fill[k]
-                if fill[k] < fill[low]:
-                    continue
-                back = [] if lengths[i] <= room else _exchange(lengths[i], lengths[i] - room, bins[k], lengths)
-                if back is not None:
-                    gain = lengths[i] - sum(lengths[j] for j in back)
-                    bins[low] = [j for j in bins[low] if j != i] + back
-                    bins[k] = [j for j in bins[k] if j not in back] + [i]
-                    fill[low] -= gain
-                    fill[k] += gain
-                    changed = True
-                    break
-        if not fill[low]:
-            left -= 1
-        elif not changed:
-            break
-        under = sorted((k for k in under if 0 < fill[k] < capacity), key=lambda k: fill[k])
+    left, changed = len(bins), True
+    while left > least_bins and changed:
+        changed = False
+        under = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=lambda k: fill[k])
+        for place, low in enumerate(under):
+            for i in sorted(bins[low], key=lambda i: -lengths[i]):
+                for k in reversed(under[place + 1:]):
+                    room = capacity - fill[k]
+                    if not room or fill[k] < fill[low]:
+                        continue
+                    back = [] if lengths[i] <= room else _exchange(lengths[i], lengths[i] - room, bins[k], lengths)
+                    if back is not None:
+                        gain = lengths[i] - sum(lengths[j] for j in back)
+                        bins[low] = [j for j in bins[low] if j != i] + back
+                        bins[k] = [j for j in bins[k] if j not in back] + [i]
+                        fill[low] -= gain
+                        fill[k] += gain
+                        changed = True
+                        break
+            if not fill[low]:
+                left -= 1
+            if changed:
+                break
     return [b for b in bins if b]
 
 

@@ -94,7 +94,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         codes = word_codes(data, starts)
         runs = np.zeros(len(codes), np.uint64)
         for k in range(width):
-            runs[:len(codes) - k] = runs[:len(codes) - k] * _RADIX + codes[k:]
+            rest = max(0, len(codes) - k)
+            runs[:rest] = runs[:rest] * _RADIX + codes[k:]
         runs = mix(runs)
         for a, b in zip(word[:-1].tolist(), word[1:].tolist()):
             if b - a >= width:
