@@ -39,9 +39,14 @@ def session_window(desc: bool = False, key: str = "session"):
     return Window.partitionBy(key).orderBy(*order)
 
 
+def clean_name(name) -> Column:
+    """A name in lower case without the white space around it, tabs and line breaks included."""
+    return F.lower(F.regexp_replace(col(name), r"^\s+|\s+$", ""))
+
+
 def type_code(name) -> Column:
     """Map a type name to its code after trimming and lower-casing; null if unknown."""
-    n = F.lower(F.trim(col(name)))
+    n = clean_name(name)
     return (
         F.when(n == "clicks", F.lit(0))
         .when(n == "carts", F.lit(1))

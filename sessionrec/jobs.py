@@ -466,11 +466,11 @@ def embedding_columns(spark, data_dir):
     return features.embedding_columns(_candidate_pairs(spark, data_dir), tables.item_vectors(spark, data_dir))
 
 
-def _source_scores(spark, train, test):
+def _source_scores(spark, train, test, cands: DataFrame | None = None):
     """Rule ranks and the four kNN scores per candidate; the two inputs are written once each."""
     ranks = storage.materialize(plan_rules.rule_candidates(train, test, 200), spark, "rule_candidates")
     long = storage.materialize(plan_features.knn_long(train, test, 100), spark, "knn_scores")
-    return features.source_score_features(ranks, plan_features.knn_runs(train, test, 100, long=long))
+    return features.source_score_features(ranks, plan_features.knn_runs(train, test, 100, long=long), cands)
 
 
 def source_score_features(spark, data_dir):
@@ -488,7 +488,7 @@ def assemble_features(spark, data_dir, sessions: DataFrame | None = None):
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     labelled = label_candidates(spark, data_dir)
     pairs = labelled.select("session", "aid").distinct()
-    scores = _source_scores(spark, train, test)
+    scores = _source_scores(spark, train, test, pairs)
     groups = plan_features.candidate_features(pairs, test, train, tables.item_vectors(spark, data_dir), scores)
     return features.assemble_features(labelled, groups, sessions)
 
@@ -562,7 +562,8 @@ def ranking_metrics(spark, data_dir):
 
 
 def classifier_metrics(spark, data_dir):
-    return metrics.classifier_metrics(_scored(spark, data_dir))
+    return metrics.classifier_metrics(metrics.scored_candidates(
+        tables.ranker_scores(spark, data_dir), tables.test_labels(spark, data_dir), rounded=False))
 
 
 def candidate_hit_rate(spark, data_dir):
@@ -657,8 +658,12 @@ def recommend_from_factors(spark, data_dir, k: int = 20):
     return factors.top_k_by_dot(tables.session_factors(spark, data_dir), tables.item_vectors(spark, data_dir), k)
 
 
-def _ranker_data(spark, data_dir, action: str = "carts"):
-    return ranker_data.stored_ranker_dataset(spark, _train(spark, data_dir), data_dir, action)
+def _ranker_data(spark, data_dir, action: str = "carts", dataset: str | None = None):
+    """The stored training table in folder ``dataset``, or a new one from the tables as they are now."""
+    if dataset:
+        return spark.read.parquet(dataset)
+    return storage.materialize(
+        ranker_data.ranker_dataset(_train(spark, data_dir), action), spark, f"ranker_dataset_{action}")
 
 
 def _folds(data):
@@ -670,40 +675,45 @@ def ranker_training_dataset(spark, data_dir, action: str = "carts"):
     return _ranker_data(spark, data_dir, action)
 
 
-def train_pointwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+def train_pointwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None,
+                           dataset: str | None = None):
     """Boosted-tree classifier, fold 0 validating with early stopping; its validation scores."""
-    data = _ranker_data(spark, data_dir, action)
+    data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "train_pointwise_ranker", out_dir)
     scores = learn.train_pointwise(data, _folds(data), out)
     return storage.write_table(scores, f"{out}/valid_scores")
 
 
-def train_pairwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+def train_pairwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None,
+                          dataset: str | None = None):
     """Pairwise boosted ranker, stopped on validation recall at 20; its validation scores."""
-    data = _ranker_data(spark, data_dir, action)
+    data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "train_pairwise_ranker", out_dir)
     scores, _ = learn.train_pairwise(data, _folds(data), out)
     return storage.write_table(scores, f"{out}/valid_scores")
 
 
-def out_of_fold_scores(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+def out_of_fold_scores(spark, data_dir, action: str = "carts", out_dir: str | None = None,
+                       dataset: str | None = None):
     """Five grouped-fold models; every candidate scored by the model that never saw it."""
-    data = _ranker_data(spark, data_dir, action)
+    data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "out_of_fold_scores", out_dir)
     scores, _ = learn.out_of_fold_scores(data, _folds(data), out, parallel=5)
     return storage.write_table(scores, f"{out}/scores")
 
 
-def tune_ranker(spark, data_dir, action: str = "carts", n_trials: int = 20, out_dir: str | None = None):
+def tune_ranker(spark, data_dir, action: str = "carts", n_trials: int = 20, out_dir: str | None = None,
+                dataset: str | None = None):
     """Seeded random search of depth, step and regularisation by out-of-fold macro recall."""
-    data = _ranker_data(spark, data_dir, action)
+    data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "tune_ranker", out_dir)
     return storage.write_table(learn.tune(data, _folds(data), out, n_trials=n_trials), f"{out}/trials")
 
 
-def feature_importance(spark, data_dir, action: str = "carts", out_dir: str | None = None):
+def feature_importance(spark, data_dir, action: str = "carts", out_dir: str | None = None,
+                       dataset: str | None = None):
     """Mean split-gain share of every feature over the five fold models."""
-    data = _ranker_data(spark, data_dir, action)
+    data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "feature_importance", out_dir)
     _, models = learn.out_of_fold_scores(data, _folds(data), out, parallel=5)
     return learn.feature_importance(models, learn.feature_columns(data), spark)

@@ -232,11 +232,13 @@ def embedding_columns(cands: DataFrame, vectors: DataFrame, dim: int = EMBEDDING
     )
 
 
-def source_score_features(ranks: DataFrame, scores: dict[str, DataFrame]) -> DataFrame:
+def source_score_features(ranks: DataFrame, scores: dict[str, DataFrame],
+                          cands: DataFrame | None = None) -> DataFrame:
     """Rule-list ranks and kNN scores per candidate, 999 where a source lacks it.
 
     All sources are unioned with a source tag and folded with one conditional
-    aggregate, instead of a chain of outer joins.
+    aggregate, instead of a chain of outer joins. The rows are those of ``cands`` if given, also the ones that no
+    source lists, else every pair that some source lists.
     """
     from sessionrec.operators.candidates import MISSING_RANK
 
@@ -251,6 +253,8 @@ def source_score_features(ranks: DataFrame, scores: dict[str, DataFrame]) -> Dat
         )
     aggs = [F.min(c).cast("int").alias(c) for c in rank_cols] + [F.max(n).alias(n) for n in scores]
     out = u.groupBy("session", "aid").agg(*aggs)
+    if cands is not None:
+        out = cands.select("session", "aid").distinct().join(out, ["session", "aid"], "left")
     fill = {c: MISSING_RANK for c in rank_cols}
     fill.update({n: float(MISSING_RANK) for n in scores})
     return out.fillna(fill)

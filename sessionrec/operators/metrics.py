@@ -109,11 +109,14 @@ def mean_fold_score(scores: DataFrame, folds: int = 5) -> DataFrame:
     )
 
 
-def scored_candidates(scores: DataFrame, labels: DataFrame | None = None, folds: int = 5) -> DataFrame:
-    """``session, action, aid, score`` (mean fold score, rounded to 9 places; rows with none
-    drop), with ``target`` when labels are given."""
+def scored_candidates(scores: DataFrame, labels: DataFrame | None = None, folds: int = 5,
+                      rounded: bool = True) -> DataFrame:
+    """``session, action, aid, score`` (mean fold score; rows with none drop), with ``target`` when
+    labels are given. Scores to rank by are rounded to 9 places, so that ties do not depend on summation order;
+    probabilities are not."""
     s = mean_fold_score(scores.dropDuplicates(["session", "action", "aid"]), folds)
-    s = s.filter(F.col("n_folds") > 0).select("session", "action", "aid", round9("score").alias("score"))
+    s = s.filter(F.col("n_folds") > 0).select(
+        "session", "action", "aid", (round9("score") if rounded else F.col("score")).alias("score"))
     if labels is not None:
         from sessionrec.operators.candidates import label_candidates
 

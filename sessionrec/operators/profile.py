@@ -151,28 +151,15 @@ def session_length_quantiles_approx(events: DataFrame, quantiles=QUANTILES,
     ).select(F.col("z.q").alias("q"), F.col("z.length_q").cast("long").alias("length_q"))
 
 
-def item_reach_approx(events: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct sessions per item and scope: a HyperLogLog++ sketch, exact for small counts.
-
-    One sketch per ``(aid, scope)`` (``rsd`` 0.01: about 0.8% standard error)
-    answers the large counts without moving their sessions. Two sessions that
-    share a register make the sketch one short, which is a large relative error
-    on a small count, so groups the sketch puts below ``exact_below`` are
-    counted exactly by a two-level distinct count over their rows only.
-    Repeated rows cannot change either count.
+def item_reach_approx(events: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct sessions per item and scope from one mergeable sketch per group, in one pass.
+
+    The sketch keeps the hashes themselves while they are few, so small counts are all but exact; with
+    2^14 registers the standard error of large ones is about 0.8%. Repeated rows cannot change a count.
     """
     scoped = with_scopes(events.select("session", "aid", "type")).select("aid", "scope", "session")
-    est = scoped.groupBy("aid", "scope").agg(F.approx_count_distinct("session", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("aid", "scope")
-    exact = (
-        scoped.join(small, ["aid", "scope"], "left_semi")
-        .distinct()
-        .groupBy("aid", "scope")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, ["aid", "scope"], "left").select(
-        "aid", "scope", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_sessions")
-    )
+    sketch = F.hll_sketch_agg("session", F.lit(log_registers))
+    return scoped.groupBy("aid", "scope").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_sessions"))
 
 
 def type_reach_summary(events: DataFrame) -> DataFrame:

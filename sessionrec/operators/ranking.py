@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionrec.functions.columns import int_tokens, round9, top_k_per_group
+from sessionrec.functions.columns import clean_name, int_tokens, round9, top_k_per_group
 from sessionrec.operators.metrics import mean_fold_score
 
 
@@ -34,7 +34,7 @@ def normalized_lists(rows: DataFrame, max_items: int | None = None) -> DataFrame
         items = F.slice(items, 1, max_items)
     return (
         rows.dropDuplicates()
-        .select("source", F.lower(F.trim(F.col("session_type"))).alias("session_type"), items.alias("items"))
+        .select("source", clean_name("session_type").alias("session_type"), items.alias("items"))
         .groupBy("source", "session_type")
         .agg(F.max("items").alias("items"))
     )

@@ -53,20 +53,8 @@ def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50
     scores = feat.source_score_features(
         ranks.join(kept, ["session", "aid"], "left_semi"),
         {n: df.join(kept, ["session", "aid"], "left_semi") for n, df in knn.items()},
+        kept,
     )
     groups = plan_features.candidate_features(kept, valid_input, train, vectors, scores)
     return feat.assemble_features(labelled.select("session", "aid", "type", "target"), groups)
 
-
-_CACHE: dict = {}
-
-
-def stored_ranker_dataset(spark, events: DataFrame, key, action: str = "carts", **kw) -> DataFrame:
-    """:func:`ranker_dataset` written once per session and key to the shared checkpoint
-    folder, then read back by every job that trains on it."""
-    k = (id(spark), key, action, tuple(sorted(kw.items())))
-    if k not in _CACHE:
-        path = storage.job_dir(spark, f"ranker_dataset_{action}")
-        storage.write_table(ranker_dataset(events, action, **kw), path)
-        _CACHE[k] = path
-    return spark.read.parquet(_CACHE[k])

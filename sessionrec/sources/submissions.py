@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionrec.functions.columns import TYPE_NAMES
+from sessionrec.functions.columns import TYPE_NAMES, clean_name
 
 _KEY = r"^(.*)_([^_]*)$"
 
@@ -25,7 +25,7 @@ def parse_rows(rows: DataFrame, max_items: int | None = None) -> DataFrame:
     ``items`` are the integer tokens in order (cut to ``max_items`` if given).
     Exact repeated rows count once.
     """
-    st = F.lower(F.trim(F.col("session_type")))
+    st = clean_name("session_type")
     toks = _raw_tokens(F.col("labels"))
     items = F.transform(
         F.filter(toks, lambda x: x.try_cast("bigint").isNotNull()), lambda x: x.try_cast("bigint")

@@ -40,11 +40,13 @@ def test_embeddings_place_co_occurring_items_close(spark, sf):
     assert _mean_cosine(frequent, vectors) > _mean_cosine(random_pairs, vectors) + 0.1
 
 
-def test_rankers_beat_a_random_order(spark, sf):
-    data = jobs.ranker_training_dataset(spark, sf)
+def test_rankers_beat_a_random_order(spark, sf, tmp_path):
+    stored = str(tmp_path / "dataset")
+    jobs.ranker_training_dataset(spark, sf).write.parquet(stored)
+    data = spark.read.parquet(stored)
     target = data.select("session", "aid", "target")
-    point = jobs.train_pointwise_ranker(spark, sf).join(target, ["session", "aid"])
-    pair = jobs.train_pairwise_ranker(spark, sf).join(target, ["session", "aid"])
+    point = jobs.train_pointwise_ranker(spark, sf, dataset=stored).join(target, ["session", "aid"])
+    pair = jobs.train_pairwise_ranker(spark, sf, dataset=stored).join(target, ["session", "aid"])
     rand = point.withColumn("score", seeded_hash(42, "session", "aid").cast("double"))
     r_point, r_pair, r_rand = (learn.micro_recall(d) for d in (point, pair, rand))
     print('micro recall at 20: pointwise', r_point, 'pairwise', r_pair, 'random', r_rand)
