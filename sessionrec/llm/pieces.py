@@ -23,7 +23,7 @@ from sessionrec.llm.words import run_codes, slices, utf8
 _SPACE, _LETTER, _NUMBER, _SIGN, _BREAK = range(5)
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Distinct pre-tokens that a worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 @functools.cache
@@ -80,9 +80,8 @@ class Encoder:
         """Per slice of texts: what ``keep`` makes of each distinct pre-token, each pre-token's place there, and
         each text's first pre-token (one more than texts). The marks between texts count as empty pre-tokens."""
         _, at = utf8(texts)
-        values = texts.fill_null("").to_pylist()
         for first, last in slices(at):
-            part = values[first:last]
+            part = texts[first:last].fill_null("").to_pylist()
             joined = "\n".join(part) + "\n"
             chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
             ends = np.cumsum([len(t) + 1 for t in part]) - 1
@@ -119,9 +118,9 @@ class Encoder:
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids per text."""
         special, at = self._special(texts), 0
-        for found, place, first in self._each(texts, lambda ids: np.array(ids, np.uint32)):
-            sizes = np.array([len(x) for x in found])
-            flat, begin = np.concatenate(found), np.cumsum(sizes) - sizes
+        for found, place, first in self._each(texts, lambda ids: np.array(ids, np.uint32).tobytes()):
+            sizes = np.array([len(x) for x in found]) // 4
+            flat, begin = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
             size = sizes[place]
             end = np.cumsum(size)
             every = flat[np.arange(end[-1]) + np.repeat(begin[place] - end + size, size)]

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,11 +268,11 @@ def toxicity(text: Column, model: Model | None) -> Column:
     if model is None:
         return F.lit(0.0)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        features = text_features(model, pa.Array.from_pandas(texts, type=pa.string()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        features = text_features(model, texts)
         values = np.hstack([features, np.ones((len(features), 1))]) @ model.curve
-        return pd.Series(1 / (1 + np.exp(-np.clip(values, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(values, -30, 30))))
 
     return score(text)
 
