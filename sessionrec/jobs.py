@@ -79,6 +79,25 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return kept
 
 
+def ingest_session_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The log in text form as clean events; unreadable lines and unmappable events are written beside them."""
+    out = _out(spark, "ingest_session_lines", out_dir)
+    parsed = ingest.parse_session_lines(tables.read_table(spark, data_dir, "session_lines", ["line_id", "line"]))
+    storage.write_table(parsed.filter("reason is not null").select("line_id", "reason").distinct(), f"{out}/bad_lines")
+    storage.write_table(ingest.split_events(parsed.filter("reason is null")), f"{out}/events", partition_by="status")
+    events = spark.read.schema("session long, aid long, ts long, type int, status string").parquet(f"{out}/events")
+    return events.filter("status = 'kept'").drop("status")
+
+
+def import_submission_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per recommended item from the CSV text of several sources; rejected text is written."""
+    out = _out(spark, "import_submission_files", out_dir)
+    parsed = submissions.parse_csv_lines(tables.read_table(spark, data_dir, "submission_lines", ["source", "line_id", "line"]))
+    lists = storage.write_table(submissions.first_lists(parsed), f"{out}/lists")
+    storage.write_table(submissions.rejected_text(parsed, lists), f"{out}/rejected")
+    return submissions.explode_lists(lists)
+
+
 def canonical_events(spark: SparkSession, data_dir: str, since: int | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """The event table every later job reads, written partitioned by ``split``."""
@@ -227,6 +246,10 @@ def item_reach_approx(spark, data_dir):
     return profile.item_reach_approx(tables.train_events(spark, data_dir, unique=False))
 
 
+def item_reach_exact(spark, data_dir):
+    return profile.item_reach_exact(tables.train_events(spark, data_dir, unique=False))
+
+
 def type_reach_summary(spark, data_dir):
     return profile.type_reach_summary(_train(spark, data_dir))
 
@@ -281,12 +304,12 @@ def covisit_latest_type(spark, data_dir):
 
 def top_neighbors(spark, data_dir):
     """The three pruned matrices in one table, tagged by ``matrix``."""
-    mats = plan_rules.pruned_matrices(_train(spark, data_dir))
-    out = None
-    for name, df in mats.items():
-        part = df.select(F.lit(name).alias("matrix"), "aid", "aid_right", "weight", "rank")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return covisit.pruned_edges(_train(spark, data_dir))
+
+
+def covisit_symmetric(spark, data_dir):
+    """The three full matrices with events paired only within the period in both directions."""
+    return covisit.matrix_edges(_train(spark, data_dir), symmetric=True)
 
 
 def next_item_transitions(spark, data_dir, k: int = 50):

@@ -10,6 +10,8 @@ shuffle, so a popular item does not gather its raw pairs in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,18 @@ def latest_events(events: DataFrame, types=None, max_events: int = MAX_SESSION_E
     return ev.withColumn("_rn", rn).filter(F.col("_rn") <= max_events).drop("_rn")
 
 
-def session_pairs(kept: DataFrame, period_ms: int) -> DataFrame:
+def session_pairs(kept: DataFrame, period_ms: int, symmetric: bool = False) -> DataFrame:
     """Every event ``e`` with every event ``r`` of its session where the items differ and
-    ``e.ts - r.ts < period_ms``; there is no absolute value, so any later ``r`` pairs."""
+    ``e.ts - r.ts < period_ms``. Any later ``r`` pairs, unless ``symmetric`` bounds the distance both ways."""
     right = kept.select(
         "session",
         F.col("aid").alias("aid_right"),
         F.col("ts").alias("ts_right"),
         F.col("type").alias("type_right"),
     )
+    distance = F.col("ts") - F.col("ts_right")
     return kept.join(right, "session").filter(
-        (F.col("aid") != F.col("aid_right")) & ((F.col("ts") - F.col("ts_right")) < F.lit(period_ms))
+        (F.col("aid") != F.col("aid_right")) & ((F.abs(distance) if symmetric else distance) < F.lit(period_ms))
     )
 
 
@@ -66,19 +69,19 @@ def _sum_votes(votes: DataFrame) -> DataFrame:
 
 
 def covisit_carts_orders(events: DataFrame, period_ms: int = DAY_MS,
-                         max_events: int = MAX_SESSION_EVENTS) -> DataFrame:
+                         max_events: int = MAX_SESSION_EVENTS, symmetric: bool = False) -> DataFrame:
     """All types within 24 h; one vote per session and ``(aid, aid_right, type_right)``,
     worth 0.5, 9 or 0.5 by the later item's type."""
-    pairs = session_pairs(latest_events(events, None, max_events), period_ms)
+    pairs = session_pairs(latest_events(events, None, max_events), period_ms, symmetric)
     votes = pairs.select("session", "aid", "aid_right", "type_right").distinct()
     return _sum_votes(votes.withColumn("vote", _by_right_type(CARTS_ORDERS_TYPE_WEIGHT)))
 
 
 def covisit_buy2buy(events: DataFrame, period_ms: int = TWO_WEEKS_MS,
-                    max_events: int = MAX_SESSION_EVENTS) -> DataFrame:
+                    max_events: int = MAX_SESSION_EVENTS, symmetric: bool = False) -> DataFrame:
     """Carts and orders only, within 14 days; one vote of 1 per session and
     ``(aid, aid_right, type_right)``, so a session can add 2 to a pair."""
-    pairs = session_pairs(latest_events(events, (1, 2), max_events), period_ms)
+    pairs = session_pairs(latest_events(events, (1, 2), max_events), period_ms, symmetric)
     votes = pairs.select("session", "aid", "aid_right", "type_right").distinct()
     return _sum_votes(votes.withColumn("vote", F.lit(1.0)))
 
@@ -90,11 +93,11 @@ def log_time_range(events: DataFrame) -> tuple[int, int]:
 
 
 def covisit_clicks(events: DataFrame, period_ms: int = DAY_MS,
-                   max_events: int = MAX_SESSION_EVENTS, time_range=None) -> DataFrame:
+                   max_events: int = MAX_SESSION_EVENTS, time_range=None, symmetric: bool = False) -> DataFrame:
     """All types within 24 h; one vote per session and pair using the latest qualifying
     ``e.ts``, worth ``1 + 3·(ts - t0)/(t1 - t0)`` so recent pairs weigh up to four times more."""
     t0, t1 = time_range if time_range is not None else log_time_range(events)
-    pairs = session_pairs(latest_events(events, None, max_events), period_ms)
+    pairs = session_pairs(latest_events(events, None, max_events), period_ms, symmetric)
     latest = pairs.groupBy("session", "aid", "aid_right").agg(F.max("ts").alias("ts"))
     if t1 == t0:
         vote = F.lit(1.0)
@@ -137,7 +140,7 @@ def next_item_transitions(events: DataFrame, k: int = 50) -> DataFrame:
 
 
 def covisit_day_matrices(events: DataFrame, period_ms: int = DAY_MS, max_events: int = MAX_SESSION_EVENTS,
-                         time_range=None) -> DataFrame:
+                         time_range=None, symmetric: bool = False) -> DataFrame:
     """The carts-orders and clicks matrices from one self-join: ``(aid, aid_right, carts_orders, clicks)``.
 
     Both keep each session's latest events of all types and pair them within
@@ -146,7 +149,7 @@ def covisit_day_matrices(events: DataFrame, period_ms: int = DAY_MS, max_events:
     ``e.ts`` the clicks vote. A pair absent from one matrix cannot occur.
     """
     t0, t1 = time_range if time_range is not None else log_time_range(events)
-    pairs = session_pairs(latest_events(events, None, max_events), period_ms)
+    pairs = session_pairs(latest_events(events, None, max_events), period_ms, symmetric)
     per = pairs.groupBy("session", "aid", "aid_right").agg(
         F.max("ts").alias("ts"),
         *[F.max((F.col("type_right") == t).cast("int")).alias(f"_has{t}") for t in range(3)],
@@ -159,3 +162,29 @@ def covisit_day_matrices(events: DataFrame, period_ms: int = DAY_MS, max_events:
     return per.groupBy("aid", "aid_right").agg(
         F.sum(co_vote).cast("double").alias("carts_orders"), F.sum(clk_vote).alias("clicks")
     )
+
+
+def matrix_edges(events: DataFrame, names=tuple(TOP_NEIGHBORS), symmetric: bool = False) -> DataFrame:
+    """All edges of the named matrices in one table ``(matrix, aid, aid_right, weight)``.
+
+    Carts-orders and clicks come from one session self-join when both are asked for.
+    """
+    names = set(names)
+    parts = []
+    if {"carts_orders", "clicks"} <= names:
+        names -= {"carts_orders", "clicks"}
+        both = F.array(*[F.struct(F.lit(n).alias("matrix"), F.col(n).alias("weight")) for n in ("carts_orders", "clicks")])
+        parts.append(covisit_day_matrices(events, symmetric=symmetric).select("aid", "aid_right", F.explode(both).alias("_e"))
+                     .select("_e.matrix", "aid", "aid_right", "_e.weight"))
+    single = {"carts_orders": covisit_carts_orders, "buy2buy": covisit_buy2buy, "clicks": covisit_clicks}
+    parts += [single[n](events, symmetric=symmetric).select(F.lit(n).alias("matrix"), "aid", "aid_right", "weight")
+              for n in sorted(names)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def pruned_edges(events: DataFrame, names=tuple(TOP_NEIGHBORS)) -> DataFrame:
+    """:func:`top_neighbors` of the named matrices in one table, tagged by ``matrix``."""
+    top = top_k_per_group(matrix_edges(events, names), ["matrix", "aid"], [round9("weight").desc(), F.col("aid_right")],
+                          max(TOP_NEIGHBORS[n] for n in names))
+    kept = reduce(lambda a, b: a | b, [(F.col("matrix") == n) & (F.col("rank") <= TOP_NEIGHBORS[n]) for n in names])
+    return top.filter(kept).select("matrix", "aid", "aid_right", "weight", F.col("rank").cast("int"))

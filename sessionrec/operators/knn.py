@@ -2,7 +2,7 @@
 
 ``sim(i, j) = Σ_s x(s, i)·x(s, j) / (|x_i|·|x_j|)``. Item columns are first
 scaled to unit norm (norms from a ``groupBy('aid')``, joined back), then the
-session self-join emits ``y(s, i)·y(s, j)`` and a partial-then-final sum per
+session self-join emits ``y(s, i)·y(s, j)`` once per unordered pair and a partial-then-final sum per
 item pair gives the cosine. Only pairs sharing a session get an edge.
 """
 
@@ -36,12 +36,20 @@ def unit_columns(x: DataFrame) -> DataFrame:
     )
 
 
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Edges in both directions from sums of unordered pairs (``aid <= aid_right``); the diagonal stays single."""
+    ends = F.array(F.struct("aid", "aid_right"), F.struct(F.col("aid_right").alias("aid"), F.col("aid").alias("aid_right")))
+    sums = [c for c in pairs.columns if c not in ("aid", "aid_right")]
+    return pairs.select(F.explode(F.array_distinct(ends)).alias("_e"), *sums).select("_e.aid", "_e.aid_right", *sums)
+
+
 def cosine_similarity(x: DataFrame) -> DataFrame:
     """All item pairs that share a session, with their cosine (the diagonal included)."""
     y = unit_columns(x)
     right = y.select("session", F.col("aid").alias("aid_right"), F.col("y").alias("y_right"))
-    return (
+    return both_directions(
         y.join(right, "session")
+        .filter(F.col("aid") <= F.col("aid_right"))
         .groupBy("aid", "aid_right")
         .agg(F.sum(F.col("y") * F.col("y_right")).alias("sim"))
     )
@@ -112,9 +120,8 @@ def item_knn_multi(x: DataFrame, ks: dict[str, int]) -> DataFrame:
         *[F.when(F.col(f"_n_{c}") > 0, F.col(c) / F.col(f"_n_{c}")).alias(c) for c in runs],
     )
     right = y.select("session", F.col("aid").alias("aid_right"), *[F.col(c).alias(f"_r_{c}") for c in runs])
-    sims = y.join(right, "session").groupBy("aid", "aid_right").agg(
-        *[F.sum(F.col(c) * F.col(f"_r_{c}")).alias(c) for c in runs]
-    )
+    sims = both_directions(y.join(right, "session").filter(F.col("aid") <= F.col("aid_right")).groupBy(
+        "aid", "aid_right").agg(*[F.sum(F.col(c) * F.col(f"_r_{c}")).alias(c) for c in runs]))
     long = sims.select(
         "aid", "aid_right",
         F.explode(F.array(*[F.struct(F.lit(c).alias("run"), round9(c).alias("sim")) for c in runs])).alias("_s"),

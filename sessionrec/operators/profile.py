@@ -162,6 +162,20 @@ def item_reach_approx(events: DataFrame, log_registers: int = 14) -> DataFrame:
     return scoped.groupBy("aid", "scope").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_sessions"))
 
 
+def item_reach_exact(events: DataFrame) -> DataFrame:
+    """``aid, scope, sessions``: distinct sessions per item for each action type and for all; no rows of 0.
+
+    One row per session and item first, so repeats are folded before an item's rows meet.
+    """
+    per = events.groupBy("session", "aid").agg(
+        *[F.max((F.col("type") == code).cast("long")).alias(name) for code, name in enumerate(TYPE_NAMES)],
+        F.lit(1).cast("long").alias("all"))
+    scopes = (*TYPE_NAMES, "all")
+    sums = per.groupBy("aid").agg(*[F.sum(s).alias(s) for s in scopes])
+    each = F.array(*[F.struct(F.lit(s).alias("scope"), F.col(s).alias("sessions")) for s in scopes])
+    return sums.select("aid", F.explode(each).alias("_r")).select("aid", "_r.scope", "_r.sessions").filter("sessions > 0")
+
+
 def type_reach_summary(events: DataFrame) -> DataFrame:
     per_item = events.groupBy("type", "aid").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("session").alias("s")

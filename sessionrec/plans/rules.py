@@ -13,38 +13,17 @@ from pyspark.sql import functions as F
 from sessionrec.operators import covisit
 from sessionrec.operators.candidates import merge_candidate_ranks
 from sessionrec.operators.recommend import RULES, popular_by_type, rule_recommend
+from sessionrec.sources.storage import materialize
 from sessionrec.sources.tables import unique_events
 
 
 def pruned_matrices(log: DataFrame, names=("clicks", "carts_orders", "buy2buy")) -> dict[str, DataFrame]:
     """The pruned neighbour lists ``(aid, aid_right, weight, rank)`` of the named matrices.
 
-    Carts-orders and clicks share one self-join when both are asked for.
+    They are written once to the shared folder, since several branches of the rules read each of them.
     """
-    builders = {
-        "clicks": covisit.covisit_clicks,
-        "carts_orders": covisit.covisit_carts_orders,
-        "buy2buy": covisit.covisit_buy2buy,
-    }
-    edges = {}
-    if "clicks" in names and "carts_orders" in names:
-        day = covisit.covisit_day_matrices(log)
-        for n in ("clicks", "carts_orders"):
-            edges[n] = day.select("aid", "aid_right", F.col(n).alias("weight"))
-    for n in names:
-        if n not in edges:
-            edges[n] = builders[n](log)
-    return {n: covisit.top_neighbors(edges[n], covisit.TOP_NEIGHBORS[n]) for n in names}
-
-
-def full_matrices(log: DataFrame) -> dict[str, DataFrame]:
-    """The unpruned edge tables of the three matrices, named ``co``, ``b2b`` and ``clk``."""
-    day = covisit.covisit_day_matrices(log)
-    return {
-        "co": day.select("aid", "aid_right", F.col("carts_orders").alias("weight")),
-        "b2b": covisit.covisit_buy2buy(log),
-        "clk": day.select("aid", "aid_right", F.col("clicks").alias("weight")),
-    }
+    stored = materialize(covisit.pruned_edges(log, names), log.sparkSession, "pruned_matrices")
+    return {n: stored.filter(F.col("matrix") == n).drop("matrix") for n in names}
 
 
 def merged_full_edges(log: DataFrame) -> DataFrame:
@@ -81,12 +60,3 @@ def rule_candidates(train: DataFrame, events: DataFrame, k: int = 200) -> DataFr
     """One row per distinct ``(session, aid)`` of the three rule lists with their three ranks."""
     lists = rule_lists(train, events, k)
     return merge_candidate_ranks({"clicks": lists["clicks"], "carts": lists["carts"], "orders": lists["orders"]})
-
-
-def explode_ranked(lists: dict[str, DataFrame]) -> DataFrame:
-    """``(session, type, aid, rank)`` of several named ranked lists."""
-    out = None
-    for t, df in lists.items():
-        part = df.select("session", F.lit(t).alias("type"), "aid", "rank")
-        out = part if out is None else out.unionByName(part)
-    return out

@@ -87,3 +87,25 @@ def read_counts(raw: DataFrame) -> DataFrame:
         "lines_read",
         F.coalesce(F.col("events_read"), F.lit(0)).cast("long").alias("events_read"),
     )
+
+
+_TEXT_SCHEMA = "session string, events array<struct<aid: string, ts: string, type: string>>"
+
+
+def parse_session_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, session, events, reason`` of a log in text form, one JSON object per line.
+
+    ``reason`` says why a line cannot be read; such a line keeps no events, not even those before a cut. Empty
+    lines drop. Numbers are read as text first, so one that does not fit costs only its own event.
+    """
+    text = F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    # A one-element array around the line is valid only if the line is one complete value.
+    whole = text.rlike(r"(?s)^\{.*\}$") & F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    parsed = lines.filter(text != "").select("line_id", whole.alias("whole"), F.from_json(text, _TEXT_SCHEMA).alias("s"))
+    session = F.col("s.session").try_cast("bigint")
+    events = F.transform("s.events", lambda e: F.when(e.isNotNull(), F.struct(
+        e["aid"].try_cast("bigint").alias("aid"), e["ts"].try_cast("bigint").alias("ts"), e["type"].alias("type"))))
+    reason = F.when(~F.col("whole"), "not one JSON object").when(session.isNull(), "no session id")
+    return parsed.select("line_id", session.alias("session"), F.when(reason.isNull(), events).alias("events"),
+                         reason.alias("reason"))

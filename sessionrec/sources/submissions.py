@@ -98,14 +98,6 @@ def ranked_to_rows(ranked: DataFrame, k: int = 20, type_col: str = "type") -> Da
     )
 
 
-def lists_to_rows(lists: DataFrame) -> DataFrame:
-    """``session, type, items`` to ``session_type, labels``."""
-    return lists.select(
-        F.concat_ws("_", F.col("session").cast("string"), F.col("type")).alias("session_type"),
-        F.array_join(F.transform("items", lambda x: x.cast("string")), " ").alias("labels"),
-    )
-
-
 def write_csv_gz(df: DataFrame, path: str) -> None:
     """Write ``session_type, labels`` as gzip CSV with a header."""
     (
@@ -124,3 +116,43 @@ def read_csv(spark, path: str) -> DataFrame:
         .csv(path)
         .withColumn("labels", F.coalesce(F.col("labels"), F.lit("")))
     )
+
+
+_FIELD = r'\s*(?:"([^"]*+(?:""[^"]*+)*+)"\s*|([^",]*+))'
+_LINE = f"^{_FIELD},{_FIELD}$"
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """``source, line_id, line, session, type, labels`` from CSV text lines of several sources.
+
+    Header lines, wherever files were joined, and empty lines drop. ``type`` is null where a line has not exactly two
+    fields or its first is no ``<session>_<type>``.
+    """
+    def field(i: int) -> F.Column:
+        quoted = F.regexp_replace(F.regexp_extract("line", _LINE, i), '""', '"')
+        return F.concat(quoted, F.regexp_extract("line", _LINE, i + 1))
+
+    split = lines.filter(F.col("line").rlike(r"\S")).select(
+        "source", "line_id", "line", F.lower(F.regexp_replace(field(1), r"^\s+|\s+$", "")).alias("key"),
+        field(3).alias("labels")).filter(F.col("key") != "session_type")
+    pattern = rf"^([+-]?[0-9]+)_({'|'.join(TYPE_NAMES)})$"
+    session = F.regexp_extract("key", pattern, 1).try_cast("bigint")
+    return split.select("source", "line_id", "line", session.alias("session"),
+                        F.when(session.isNotNull(), F.regexp_extract("key", pattern, 2)).alias("type"), "labels")
+
+
+def first_lists(parsed: DataFrame) -> DataFrame:
+    """``source, session, type, items, bad_tokens``: the first valid line of each source, session and type."""
+    first = parsed.filter(F.col("type").isNotNull()).groupBy("source", "session", "type").agg(
+        F.min(F.struct("line_id", "labels"))["labels"].alias("labels"))
+    tokens = F.filter(F.split("labels", r"\s+"), lambda x: x != "")
+    return first.select("source", "session", "type", tokens.alias("t")).select(
+        "source", "session", "type",
+        F.filter(F.transform("t", lambda x: x.try_cast("bigint")), lambda x: x.isNotNull()).alias("items"),
+        F.filter("t", lambda x: x.try_cast("bigint").isNull()).alias("bad_tokens"))
+
+
+def rejected_text(parsed: DataFrame, lists: DataFrame) -> DataFrame:
+    """Lines that cannot be read and tokens that are not integers: ``source, text, reason``."""
+    lines = parsed.filter(F.col("type").isNull()).select("source", F.col("line").alias("text"), F.lit("bad line").alias("reason"))
+    return lines.unionByName(lists.select("source", F.explode("bad_tokens").alias("text"), F.lit("not an integer").alias("reason")))
