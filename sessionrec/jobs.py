@@ -458,31 +458,23 @@ def _candidate_pairs(spark, data_dir):
 
 
 def covisit_recent_features(spark, data_dir):
-    rec, _ = plan_features.covisit_anchor_features(
-        _candidate_pairs(spark, data_dir), _test(spark, data_dir), _train(spark, data_dir)
-    )
-    return rec
+    return plan_features.covisit_anchor_features(
+        _candidate_pairs(spark, data_dir), _test(spark, data_dir), _train(spark, data_dir), ("recent",))
 
 
 def covisit_last_type_features(spark, data_dir):
-    _, last = plan_features.covisit_anchor_features(
-        _candidate_pairs(spark, data_dir), _test(spark, data_dir), _train(spark, data_dir)
-    )
-    return last
+    return plan_features.covisit_anchor_features(
+        _candidate_pairs(spark, data_dir), _test(spark, data_dir), _train(spark, data_dir), ("last",))
 
 
 def embedding_recent_features(spark, data_dir):
-    rec, _ = plan_features.embedding_anchor_features(
-        _candidate_pairs(spark, data_dir), _test(spark, data_dir), tables.item_vectors(spark, data_dir)
-    )
-    return rec
+    return plan_features.embedding_anchor_features(
+        _candidate_pairs(spark, data_dir), _test(spark, data_dir), tables.item_vectors(spark, data_dir), ("recent",))
 
 
 def embedding_last_type_features(spark, data_dir):
-    _, last = plan_features.embedding_anchor_features(
-        _candidate_pairs(spark, data_dir), _test(spark, data_dir), tables.item_vectors(spark, data_dir)
-    )
-    return last
+    return plan_features.embedding_anchor_features(
+        _candidate_pairs(spark, data_dir), _test(spark, data_dir), tables.item_vectors(spark, data_dir), ("last",))
 
 
 def embedding_columns(spark, data_dir):
@@ -506,14 +498,14 @@ def entity_features(spark, data_dir):
     )
 
 
-def assemble_features(spark, data_dir, sessions: DataFrame | None = None):
-    """Labelled stored candidates with all 71 ranker features, optionally for a batch of sessions."""
+def assemble_features(spark, data_dir, sessions: DataFrame | None = None, groups=plan_features.FEATURE_GROUPS):
+    """Labelled stored candidates with the chosen feature groups (all 71 ranker features), optionally for some sessions."""
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     labelled = label_candidates(spark, data_dir)
     pairs = labelled.select("session", "aid").distinct()
-    scores = _source_scores(spark, train, test, pairs)
-    groups = plan_features.candidate_features(pairs, test, train, tables.item_vectors(spark, data_dir), scores)
-    return features.assemble_features(labelled, groups, sessions)
+    scores = _source_scores(spark, train, test, pairs) if "source_scores" in groups else None
+    tables_of = plan_features.candidate_features(pairs, test, train, tables.item_vectors(spark, data_dir), scores, groups)
+    return features.assemble_features(labelled, tables_of, sessions)
 
 
 # ---------------------------------------------------------------- ranking and ensembling

@@ -9,6 +9,8 @@ conditional aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,23 +174,29 @@ def merged_edges(matrices: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+ANCHORS = {"recent": [f"recent_{i}" for i in range(N_RECENT)], "last": [f"last_{t}" for t in LAST_TYPES]}
+
+
+def session_anchors(events: DataFrame, kinds=tuple(ANCHORS)) -> DataFrame:
+    """The items that a session's candidates are compared with: ``(session, slot, anchor)``, slots named as in ``ANCHORS``."""
+    rows = {"recent": recent_anchors, "last": last_type_anchors}
+    parts = [rows[k](events).select("session", F.element_at(F.array(*[F.lit(s) for s in ANCHORS[k]]), F.col("slot") + 1)
+                                    .alias("slot"), "anchor") for k in kinds]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def anchor_edge_features(cands: DataFrame, anchors: DataFrame, edges: DataFrame, names: list[str],
-                         slots: list, col_name) -> DataFrame:
+                         kinds=tuple(ANCHORS)) -> DataFrame:
     """Weight of the edge candidate → anchor for every anchor slot and matrix; 0 if absent.
 
-    ``col_name(name, slot)`` names the output columns. A candidate meets at most
-    ``len(slots)`` anchors; the edge table is joined once.
+    A candidate meets at most eight anchors; the edge table is joined once for all of them.
     """
     pairs = cands.select("session", "aid").join(anchors, "session").withColumnRenamed("anchor", "aid_right")
     j = pairs.join(edges, ["aid", "aid_right"], "left")
-    aggs = [
-        F.coalesce(F.max(F.when(F.col("slot") == s, F.col(n))), F.lit(0.0)).alias(col_name(n, s))
-        for n in names
-        for s in slots
-    ]
-    feats = j.groupBy("session", "aid").agg(*aggs)
-    out = cands.select("session", "aid").join(feats, ["session", "aid"], "left")
-    return out.fillna(0.0, [col_name(n, s) for n in names for s in slots])
+    columns = {f"{n}_{s.removeprefix('recent_')}": (n, s) for k in kinds for n in names for s in ANCHORS[k]}
+    feats = j.groupBy("session", "aid").agg(
+        *[F.max(F.when(F.col("slot") == s, F.col(n))).alias(c) for c, (n, s) in columns.items()])
+    return cands.select("session", "aid").join(feats, ["session", "aid"], "left").fillna(0.0, list(columns))
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -206,8 +214,7 @@ def dot(a, b) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def anchor_cosine_features(cands: DataFrame, anchors: DataFrame, vectors: DataFrame, slots: list,
-                           col_name) -> DataFrame:
+def anchor_cosine_features(cands: DataFrame, anchors: DataFrame, vectors: DataFrame, kinds=tuple(ANCHORS)) -> DataFrame:
     """Cosine of the candidate's and each anchor's vector; -999 when either is missing or zero."""
     u = unit_vectors(vectors)
     pairs = cands.select("session", "aid").join(anchors, "session")
@@ -216,11 +223,10 @@ def anchor_cosine_features(cands: DataFrame, anchors: DataFrame, vectors: DataFr
         .join(u.select(F.col("aid").alias("anchor"), F.col("u").alias("ua")), "anchor")
         .withColumn("cos", dot("u", "ua"))
     )
-    feats = j.groupBy("session", "aid").agg(
-        *[F.max(F.when(F.col("slot") == s, F.col("cos"))).alias(col_name(s)) for s in slots]
-    )
+    slots = [s for k in kinds for s in ANCHORS[k]]
+    feats = j.groupBy("session", "aid").agg(*[F.max(F.when(F.col("slot") == s, F.col("cos"))).alias(f"cos_{s}") for s in slots])
     out = cands.select("session", "aid").join(feats, ["session", "aid"], "left")
-    return out.fillna(MISSING_COSINE, [col_name(s) for s in slots])
+    return out.fillna(MISSING_COSINE, [f"cos_{s}" for s in slots])
 
 
 def embedding_columns(cands: DataFrame, vectors: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:

@@ -25,8 +25,6 @@ KNN_RUNS = {
 
 _WEIGHT_COLUMN = {weights_action: "action", weights_recency: "recency"}
 
-RECENT_SLOTS = list(range(feat.N_RECENT))
-LAST_SLOTS = [0, 1, 2]
 MATRICES = ["co", "b2b", "clk"]
 
 
@@ -55,28 +53,14 @@ def knn_runs(train: DataFrame, events: DataFrame, k: int = 100, runs=tuple(KNN_R
     return {n: long.filter(F.col("run") == n).select("session", "aid", "score", "rank") for n in runs}
 
 
-def covisit_anchor_features(cands: DataFrame, events: DataFrame, train: DataFrame) -> tuple[DataFrame, DataFrame]:
+def covisit_anchor_features(cands: DataFrame, events: DataFrame, train: DataFrame, kinds=tuple(feat.ANCHORS)) -> DataFrame:
     """Co-visitation weights candidate → recent items (15) and → last-by-type items (9)."""
-    edges = merged_full_edges(train)
-    recent = feat.anchor_edge_features(
-        cands, feat.recent_anchors(events), edges, MATRICES, RECENT_SLOTS, lambda n, s: f"{n}_{s}"
-    )
-    last = feat.anchor_edge_features(
-        cands, feat.last_type_anchors(events), edges, MATRICES, LAST_SLOTS,
-        lambda n, s: f"{n}_last_{feat.LAST_TYPES[s]}",
-    )
-    return recent, last
+    return feat.anchor_edge_features(cands, feat.session_anchors(events, kinds), merged_full_edges(train), MATRICES, kinds)
 
 
-def embedding_anchor_features(cands: DataFrame, events: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def embedding_anchor_features(cands: DataFrame, events: DataFrame, vectors: DataFrame, kinds=tuple(feat.ANCHORS)) -> DataFrame:
     """Cosines candidate ↔ recent items (5) and ↔ last-by-type items (3)."""
-    recent = feat.anchor_cosine_features(
-        cands, feat.recent_anchors(events), vectors, RECENT_SLOTS, lambda s: f"cos_recent_{s}"
-    )
-    last = feat.anchor_cosine_features(
-        cands, feat.last_type_anchors(events), vectors, LAST_SLOTS, lambda s: f"cos_last_{feat.LAST_TYPES[s]}"
-    )
-    return recent, last
+    return feat.anchor_cosine_features(cands, feat.session_anchors(events, kinds), vectors, kinds)
 
 
 def entity_feature_table(cands: DataFrame, events: DataFrame, train: DataFrame) -> DataFrame:
@@ -91,10 +75,29 @@ def entity_feature_table(cands: DataFrame, events: DataFrame, train: DataFrame)
     )
 
 
+#: The groups of the 71 ranker features, in model order.
+FEATURE_GROUPS = ("source_scores", "embedding_anchors", "covisit_anchors", "entity")
+
+
+def _prefixed(df: DataFrame, key: str, prefix: str) -> DataFrame:
+    return df.select(key, *[F.col(c).alias(prefix + c) for c in df.columns if c != key])
+
+
 def candidate_features(cands: DataFrame, events: DataFrame, train: DataFrame, vectors: DataFrame,
-                       source_scores: DataFrame) -> list[DataFrame]:
-    """The four feature groups, each keyed by ``(session, aid)``, in model order."""
-    ents = entity_feature_table(cands, events, train)
-    co_recent, co_last = covisit_anchor_features(cands, events, train)
-    emb_recent, emb_last = embedding_anchor_features(cands, events, vectors)
-    return [source_scores, emb_recent, emb_last, co_recent, co_last, ents]
+                       source_scores: DataFrame | None, groups=FEATURE_GROUPS) -> list[DataFrame]:
+    """The chosen feature groups, each keyed by ``session``, ``aid`` or both, in the order asked for.
+
+    Beside ``FEATURE_GROUPS`` there are ``session_time`` and ``item_time`` (34 each) and ``embedding_columns`` (32).
+    """
+    build = {
+        "source_scores": lambda: source_scores,
+        "embedding_anchors": lambda: embedding_anchor_features(cands, events, vectors),
+        "covisit_anchors": lambda: covisit_anchor_features(cands, events, train),
+        "entity": lambda: entity_feature_table(cands, events, train),
+        "session_time": lambda: _prefixed(feat.session_time_features(events), "session", "session_"),
+        "item_time": lambda: _prefixed(feat.item_time_features(train), "aid", "item_"),
+        "embedding_columns": lambda: feat.embedding_columns(cands, vectors),
+    }
+    if unknown := set(groups) - set(build):
+        raise ValueError(f"unknown feature groups {sorted(unknown)}; choose from {sorted(build)}")
+    return [build[g]() for g in groups]

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sessionrec import jobs
 from sessionrec.functions.columns import type_code
 from sessionrec.operators import factors, features, metrics, profile
 
@@ -52,3 +53,12 @@ def test_best_items_do_not_depend_on_the_block_size(spark):
     sessions, items = (spark.createDataFrame(vectors, f"{c} long, vector array<float>") for c in ("session", "aid"))
     rows = [sorted(factors.top_k_by_dot(sessions, items, 5, s, i).collect()) for s, i in ((1000, 4096), (7, 9))]
     assert rows[0] == rows[1] and len(rows[0]) == 300
+
+
+def test_feature_groups_can_be_chosen(spark, data_root):
+    chosen = jobs.assemble_features(spark, f"{data_root}/sf0.001", groups=("embedding_anchors", "session_time", "item_time"))
+    keys = {"session", "type", "aid", "target"}
+    assert len(chosen.columns) == len(set(chosen.columns)) == len(keys) + 8 + 34 + 34
+    assert chosen.count() == jobs.label_candidates(spark, f"{data_root}/sf0.001").count()
+    with pytest.raises(ValueError, match="unknown feature groups"):
+        jobs.assemble_features(spark, f"{data_root}/sf0.001", groups=("weather",))
