@@ -642,6 +642,27 @@ def click_recall_validation(spark, data_dir, out_dir: str | None = None):
              F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("gt")), F.lit(0.0)).alias("clicks_recall"))
 
 
+def recommender_comparison(spark, data_dir, k: int = 20, out_dir: str | None = None):
+    """Recall of four recommenders on one validation split of the log; each method's lists are written."""
+    out = _out(spark, "recommender_comparison", out_dir)
+    train, seen, labels = (storage.write_table(df, f"{out}/{name}") for name, df in zip(
+        ("train", "valid_input", "labels"), prepare.validation_split(_train(spark, data_dir))))
+    popular = profile.popular_items(train, k).filter(F.col("scope") == "all").select("rank", "aid")
+    neighbors = knn.item_knn_cosine(weights.weights_action(train), 100)
+    same_for_all = {
+        "last_actions": recommend.recommend_last_actions(seen, k),
+        "next_item": recommend.recommend_next_item(seen, covisit.next_item_transitions(train, 50), popular, k),
+        "item_knn": knn.knn_scores(weights.weights_action(seen), neighbors, k),
+    }
+    types = F.explode(F.array(*[F.lit(t) for t in TYPE_NAMES])).alias("type")
+    for method, lists in same_for_all.items():
+        storage.write_table(lists.select("session", "rank", "aid", types), f"{out}/lists/method={method}")
+    for t, lists in plan_rules.rule_lists(train, seen, k).items():
+        storage.write_table(lists.select("session", "rank", "aid", F.lit(t).alias("type")), f"{out}/lists/method=rules", mode="append")
+    return metrics.compare_recall(spark.read.parquet(f"{out}/lists"), labels.join(seen, "session", "left_semi"),
+                                  [*same_for_all, "rules"], k)
+
+
 # ---------------------------------------------------------------- learned models
 
 

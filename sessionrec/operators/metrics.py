@@ -381,3 +381,21 @@ def list_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     return j.select(
         "session", "type", F.size("la").cast("int").alias("n_a"), common.cast("int").alias("n_common")
     ).withColumn("share", F.col("n_common") / F.col("n_a"))
+
+
+def compare_recall(recommended: DataFrame, labels: DataFrame, methods: list[str], k: int = 20) -> DataFrame:
+    """``method, type, recall`` for each method and action type, and their weighted ``total``.
+
+    ``recommended`` is ``method, type, session, rank, aid``. Hits are distinct labelled items among the first ``k``; a
+    session asks for at most ``k`` of its labels. A type without labels has recall 0.
+    """
+    asked = labels.groupBy("type").agg(F.sum(F.least(F.lit(k), F.size(F.array_distinct("ground_truth")))).alias("gt"))
+    wanted = labels.select("session", "type", F.explode("ground_truth").alias("aid")).distinct()
+    listed = recommended.filter(F.col("rank") <= k).select("method", "type", "session", "aid").distinct()
+    hits = listed.join(wanted, ["session", "type", "aid"], "left_semi").groupBy("method", "type").agg(F.count("*").alias("hits"))
+    grid = labels.sparkSession.createDataFrame(
+        [(m, t, w) for m in methods for t, w in RECALL_WEIGHTS.items()], "method string, type string, weight double")
+    recall = grid.join(asked, "type", "left").join(hits, ["method", "type"], "left").select(
+        "method", "type", "weight", F.coalesce(F.try_divide("hits", "gt"), F.lit(0.0)).alias("recall"))
+    total = recall.groupBy("method").agg(F.sum(F.col("weight") * F.col("recall")).alias("recall"))
+    return recall.drop("weight").unionByName(total.select("method", F.lit("total").alias("type"), "recall"))

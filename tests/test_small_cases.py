@@ -62,3 +62,13 @@ def test_feature_groups_can_be_chosen(spark, data_root):
     assert chosen.count() == jobs.label_candidates(spark, f"{data_root}/sf0.001").count()
     with pytest.raises(ValueError, match="unknown feature groups"):
         jobs.assemble_features(spark, f"{data_root}/sf0.001", groups=("weather",))
+
+
+def test_methods_are_compared_by_weighted_recall(spark):
+    lists = spark.createDataFrame(
+        [("a", "clicks", 1, 1, 5), ("a", "clicks", 1, 2, 5), ("a", "orders", 1, 1, 7), ("b", "clicks", 1, 3, 6)],
+        "method string, type string, session long, rank int, aid long")
+    labels = spark.createDataFrame([(1, "clicks", [5, 6]), (1, "orders", [7])], "session long, type string, ground_truth array<long>")
+    got = {(r["method"], r["type"]): r["recall"] for r in metrics.compare_recall(lists, labels, ["a", "b"], 2).collect()}
+    assert got == pytest.approx({("a", "clicks"): 0.5, ("a", "carts"): 0, ("a", "orders"): 1, ("a", "total"): 0.65,
+                                 ("b", "clicks"): 0, ("b", "carts"): 0, ("b", "orders"): 0, ("b", "total"): 0})
