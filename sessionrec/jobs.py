@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.functions.columns import TYPE_NAMES
+from sessionrec.functions.columns import TYPE_NAMES, round9, top_k_per_group
 from sessionrec.operators import candidates as cand
 from sessionrec.operators import (
     covisit, factors, features, knn, learn, metrics, prepare, profile, ranking, recommend, weights,
@@ -755,6 +755,71 @@ def feature_importance(spark, data_dir, action: str = "carts", out_dir: str | No
     return learn.feature_importance(models, learn.feature_columns(data), spark)
 
 
+#: Feature sets that :func:`feature_group_comparison` compares, as groups of :func:`plan_features.candidate_features`.
+FEATURE_SETS = {
+    "sources": ("source_scores",),
+    "final": plan_features.FEATURE_GROUPS,
+    "final+time": (*plan_features.FEATURE_GROUPS, "session_time", "item_time"),
+    "final+vectors": (*plan_features.FEATURE_GROUPS, "embedding_columns"),
+}
+
+
+def feature_group_comparison(spark, data_dir, action: str = "orders", k: int = 20, out_dir: str | None = None):
+    """Out-of-fold recall of the ranker with four choices of features, on the same candidates, labels and folds.
+
+    Labels that no candidate covers count as missed. A value that a feature group leaves open counts as 0.
+    """
+    out = _out(spark, "feature_group_comparison", out_dir)
+    events = _train(spark, data_dir)
+    split = ranker_data.stored_split(events)
+    parts = {g: None for groups in FEATURE_SETS.values() for g in groups}
+    data = storage.write_table(
+        ranker_data.ranker_dataset(events, action, groups=tuple(parts), split=split).fillna(0), f"{out}/dataset")
+    folds = _folds(data)
+    rows = []
+    for name, groups in FEATURE_SETS.items():
+        columns = plan_features.columns_of_groups(learn.feature_columns(data), groups)
+        scores, _ = learn.out_of_fold_scores(
+            data.select("session", "aid", "target", *columns), folds, f"{out}/{name}", parallel=5)
+        scored = scores.select("session", F.lit(action).alias("action"), "aid", round9("score").alias("score"))
+        recall = metrics.out_of_fold_recall(scored, split[2], k).filter(F.col("action") == action).first()["recall"]
+        rows.append((name, len(columns), float(recall or 0.0)))
+    return spark.createDataFrame(rows, "feature_set string, n_features int, recall double")
+
+
+def score_test_sessions(spark, data_dir, k: int = 20, out_dir: str | None = None):
+    """The ``k`` best items per test session and action type, ranked by models learned from the training log.
+
+    Per type, five fold models and their feature list are saved, then loaded to score the test sessions'
+    candidates. The scores of all candidates are written beside the models.
+    """
+    out = _out(spark, "score_test_sessions", out_dir)
+    train, test = _train(spark, data_dir), _test(spark, data_dir)
+    past, seen, labels = ranker_data.stored_split(train)
+    data = storage.write_table(ranker_data.candidates_with_features(past, seen, labels), f"{out}/training")
+    candidates = storage.write_table(ranker_data.candidates_with_features(train, test), f"{out}/candidates")
+    folds = _folds(data)
+    for t in TYPE_NAMES:
+        learn.out_of_fold_scores(data.filter(F.col("type") == t), folds, f"{out}/models/{t}", parallel=5)
+        scores = learn.saved_fold_scores(candidates.filter(F.col("type") == t), f"{out}/models/{t}")
+        storage.write_table(scores.select("session", "type", "aid", "score"), f"{out}/scores", mode="append")
+    top = top_k_per_group(spark.read.parquet(f"{out}/scores"), ["session", "type"], [F.col("score").desc(), F.col("aid")], k)
+    return top.select("session", "type", F.col("rank").cast("int"), "aid", "score")
+
+
+def sequence_dataset(spark, data_dir, n: int = 1000, seed: int = 42, out_dir: str | None = None):
+    """Training and validation sequences of warm events for a next-item model; ``n`` sessions are held out.
+
+    The id maps and the sequences of each split are written.
+    """
+    out = _out(spark, "sequence_dataset", out_dir)
+    events = storage.write_table(prepare.warm_filter(_train(spark, data_dir)), f"{out}/events")
+    sessions = storage.write_table(prepare.dense_index(events, "session", "session_idx"), f"{out}/session_map")
+    items = storage.write_table(prepare.dense_index(events, "aid", "item_idx"), f"{out}/item_map")
+    sequences = prepare.next_item_sequences(prepare.session_holdout(events, n, seed), sessions, items)
+    return storage.write_table(sequences, f"{out}/sequences", partition_by="split").select(sequences.columns)
+
+
 # ---------------------------------------------------------------- streams
 
 

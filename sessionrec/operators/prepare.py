@@ -269,6 +269,35 @@ def session_holdout(events: DataFrame, n: int = 1000, seed: int = 42) -> DataFra
     )
 
 
+def next_item_sequences(events: DataFrame, session_map: DataFrame, item_map: DataFrame) -> DataFrame:
+    """Training and validation sequences of a next-item model, one row per session.
+
+    ``events`` carry ``held_out`` as :func:`session_holdout` sets it; the maps come from :func:`dense_index`. A
+    held-out session gets split ``valid``: its last event is the target and leaves the sequences, which may then
+    be empty. The other sessions keep all events and have null targets.
+    """
+    event = F.struct("ts", "type", "aid", "item_idx")
+    valid = F.col("held_out")
+    seq = (
+        events.join(item_map, "aid")
+        .groupBy("session", "held_out")
+        .agg(F.array_sort(F.collect_list(event)).alias("_all"))
+        .withColumn("_seq", F.when(valid, F.slice("_all", F.lit(1), F.size("_all") - 1)).otherwise(F.col("_all")))
+        .withColumn("_target", F.when(valid, F.element_at("_all", -1)))
+    )
+    return seq.join(session_map, "session").select(
+        "session",
+        F.when(valid, "valid").otherwise("train").alias("split"),
+        "session_idx",
+        F.col("_seq.aid").alias("aid_seq"),
+        F.col("_seq.item_idx").alias("item_seq"),
+        F.col("_seq.ts").alias("ts_seq"),
+        F.col("_seq.type").alias("type_seq"),
+        F.col("_target.aid").alias("target_aid"),
+        F.col("_target.item_idx").alias("target_item"),
+    )
+
+
 def leave_last_out(events: DataFrame) -> DataFrame:
     """``is_target`` is true for the last event of each session."""
     w = session_window(desc=True)

@@ -79,6 +79,25 @@ def entity_feature_table(cands: DataFrame, events: DataFrame, train: DataFrame)
 FEATURE_GROUPS = ("source_scores", "embedding_anchors", "covisit_anchors", "entity")
 
 
+#: How the columns of each group begin; those of ``entity`` are the rest.
+GROUP_PREFIXES = {
+    "source_scores": ("rank_", "knn_"),
+    "embedding_anchors": ("cos_",),
+    "covisit_anchors": tuple(f"{m}_" for m in MATRICES),
+    "session_time": ("session_hm_", "session_wd_", "session_hr_"),
+    "item_time": ("item_hm_", "item_wd_", "item_hr_"),
+    "embedding_columns": ("emb_",),
+}
+
+
+def columns_of_groups(features: list[str], groups) -> list[str]:
+    """Those of the feature columns ``features`` that belong to ``groups``."""
+    def group_of(column):
+        return next((g for g, prefixes in GROUP_PREFIXES.items() if column.startswith(prefixes)), "entity")
+
+    return [c for c in features if group_of(c) in groups]
+
+
 def _prefixed(df: DataFrame, key: str, prefix: str) -> DataFrame:
     return df.select(key, *[F.col(c).alias(prefix + c) for c in df.columns if c != key])
 
