@@ -11,6 +11,7 @@ write it, under a fresh folder below the session's ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -776,14 +777,17 @@ def feature_group_comparison(spark, data_dir, action: str = "orders", k: int = 2
     data = storage.write_table(
         ranker_data.ranker_dataset(events, action, groups=tuple(parts), split=split).fillna(0), f"{out}/dataset")
     folds = _folds(data)
-    rows = []
-    for name, groups in FEATURE_SETS.items():
-        columns = plan_features.columns_of_groups(learn.feature_columns(data), groups)
+
+    def compared(name):
+        columns = plan_features.columns_of_groups(learn.feature_columns(data), FEATURE_SETS[name])
         scores, _ = learn.out_of_fold_scores(
             data.select("session", "aid", "target", *columns), folds, f"{out}/{name}", parallel=5)
         scored = scores.select("session", F.lit(action).alias("action"), "aid", round9("score").alias("score"))
         recall = metrics.out_of_fold_recall(scored, split[2], k).filter(F.col("action") == action).first()["recall"]
-        rows.append((name, len(columns), float(recall or 0.0)))
+        return name, len(columns), float(recall or 0.0)
+
+    with ThreadPoolExecutor(len(FEATURE_SETS)) as pool:
+        rows = list(pool.map(compared, FEATURE_SETS))
     return spark.createDataFrame(rows, "feature_set string, n_features int, recall double")
 
 
@@ -799,10 +803,14 @@ def score_test_sessions(spark, data_dir, k: int = 20, out_dir: str | None = None
     data = storage.write_table(ranker_data.candidates_with_features(past, seen, labels), f"{out}/training")
     candidates = storage.write_table(ranker_data.candidates_with_features(train, test), f"{out}/candidates")
     folds = _folds(data)
-    for t in TYPE_NAMES:
+
+    def train_and_score(t):
         learn.out_of_fold_scores(data.filter(F.col("type") == t), folds, f"{out}/models/{t}", parallel=5)
         scores = learn.saved_fold_scores(candidates.filter(F.col("type") == t), f"{out}/models/{t}")
-        storage.write_table(scores.select("session", "type", "aid", "score"), f"{out}/scores", mode="append")
+        storage.write_table(scores.select("session", "aid", "score"), f"{out}/scores/type={t}")
+
+    with ThreadPoolExecutor(len(TYPE_NAMES)) as pool:
+        list(pool.map(train_and_score, TYPE_NAMES))
     top = top_k_per_group(spark.read.parquet(f"{out}/scores"), ["session", "type"], [F.col("score").desc(), F.col("aid")], k)
     return top.select("session", "type", F.col("rank").cast("int"), "aid", "score")
 

@@ -83,7 +83,7 @@ def test_models_rank_new_sessions_better_than_a_random_order(spark, sf, tmp_path
     assert learned > chance + 0.05
 
 
-def test_all_features_help_and_sets_have_their_size(spark, sf):
+def test_feature_sets_have_their_size_and_a_recall(spark, sf):
     rows = {r["feature_set"]: r for r in jobs.feature_group_comparison(spark, sf).collect()}
     print({name: r["recall"] for name, r in rows.items()})
     assert {name: r["n_features"] for name, r in rows.items()} == {
