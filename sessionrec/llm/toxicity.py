@@ -1,9 +1,9 @@
-"""Toxicity of texts: a support vector machine over a subsequence string kernel with Nyström landmarks.
+"""Toxicity of texts: a least-squares support vector machine over a subsequence string kernel with Nyström landmarks.
 
 Two words are similar when they share many triples of letters in the same order, near ones counting more than
-gapped ones; an insult with inserted or missing characters keeps most of its triples. A sentence is as toxic as
-its most toxic word. Because the kernel is a sum over triples, the trained landmarks fold into one weight per
-triple, and scoring a word costs the same for any number of landmarks.
+gapped ones; an insult with inserted or missing characters keeps most of its triples. A text is judged by its most
+toxic word and by how many distinct ones speak for toxicity. Because the kernel is a sum over triples, the trained
+landmarks fold into one weight per triple, and scoring a word costs the same for any number of landmarks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ from sessionrec.sources.tables import read_table
 GAPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
 DECAY = 0.4
 LANDMARKS = 1000
+#: Letters (bytes) of the word beginnings whose evidence inflected forms share.
+BEGINNINGS = (4, 5, 6)
+#: Texts that the evidence of a shorter beginning counts for, and the log odds from which a word is as toxic as can be.
+PRIOR, MOST_ODDS = 5, 4.0
+#: Score from which a word adds to the toxicity of a text that holds a worse one.
+SPEAKS = 1.0
 _KINDS = 64
 _WORD_START = 63
 
@@ -92,43 +98,67 @@ def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.nda
 
 
 def text_features(model: Model, texts: pa.Array) -> np.ndarray:
-    """Per text: the score of its most toxic word, and the logarithm of its number of words."""
+    """Per text: the score of its most toxic word, what its distinct toxic words add up to, and its number of words.
+
+    The last two are logarithms.
+    """
     out = []
     for data, starts, ends, word in letters_only(texts):
-        features = np.zeros((len(word) - 1, 2))
-        features[:, 0] = -3.0
+        features = np.zeros((len(word) - 1, 3))
         if len(starts):
             _, one, every = np.unique(word_codes(data, starts), return_index=True, return_inverse=True)
-            scores = word_scores(model, data, starts[one], ends[one])[every]
+            scores = word_scores(model, data, starts[one], ends[one])
             full = np.flatnonzero(np.diff(word))
-            features[full, 0] = np.maximum.reduceat(scores, word[full])
-        features[:, 1] = np.log1p(np.diff(word))
+            features[full, 0] = np.maximum.reduceat(scores[every], word[full])
+            toxic = np.flatnonzero(scores[every] > SPEAKS)
+            text = np.searchsorted(word, toxic, "right") - 1
+            text, kind = np.divmod(np.unique(text * len(one) + every[toxic]), len(one))
+            features[:, 1] = np.log1p(np.bincount(text, scores[kind] - SPEAKS, len(word) - 1))
+        features[:, 2] = np.log1p(np.diff(word))
         out.append(features)
-    return np.concatenate(out) if out else np.zeros((0, 2))
+    return np.concatenate(out) if out else np.zeros((0, 3))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _beginning_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean texts hold each word (``size`` 0) and each beginning of ``size`` letters."""
     for batch in batches:
-        counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
+        counts = {size: (Counter(), Counter()) for size in (0, *BEGINNINGS)}
         labels, at = batch["toxic"].to_pylist(), 0
         for data, starts, ends, word in letters_only(batch["text"]):
             whole = data.tobytes().lower()
             for a, b in zip(word[:-1], word[1:]):
-                counts[labels[at] == 1].update({whole[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())})
+                words = {whole[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())}
+                for size, by_label in counts.items():
+                    by_label[labels[at] == 1].update({w[:size] for w in words if len(w) >= size} if size else words)
                 at += 1
-        words = list(counts[True] | counts[False])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary())] + [pa.array([counts[k][w] for w in words], pa.int64()) for k in (True, False)],
-            ["word", "toxic", "clean"])
+        for size, (clean, toxic) in counts.items():
+            heads = list(clean | toxic)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([size] * len(heads), pa.int32()), pa.array(heads, pa.binary()),
+                 pa.array([toxic[h] for h in heads], pa.int64()), pa.array([clean[h] for h in heads], pa.int64())],
+                ["size", "head", "toxic", "clean"])
 
 
-def _rate_words(model: Model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, at = utf8(batch["word"].cast(pa.large_binary()).view(pa.large_string()))
-            scores = word_scores(model, data, at[:-1], at[1:]) if len(data) else np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
-    return run
+def word_evidence(counts: DataFrame, share: float) -> DataFrame:
+    """``word, texts, odds``: how far a word raises the log odds of a toxic text above those of any text.
+
+    The share of toxic texts is smoothed from the shortest beginning to the whole word, each starting from the one
+    before, so a rare form inherits what its relatives show and a single text settles nothing.
+    """
+    words = counts.where("size = 0").select(F.col("head").alias("word"), "toxic", "clean")
+    chance = F.lit(share)
+
+    def smoothed(toxic, clean):
+        return (toxic + PRIOR * chance) / (toxic + clean + PRIOR)
+
+    for size in BEGINNINGS:
+        heads = counts.where(F.col("size") == size).select(
+            F.col("head").alias(f"head{size}"), F.col("toxic").alias(f"toxic{size}"), F.col("clean").alias(f"clean{size}"))
+        words = words.join(heads, F.substring("word", 1, size) == F.col(f"head{size}"), "left")
+        chance = smoothed(*[F.coalesce(f"{label}{size}", F.lit(0)) for label in ("toxic", "clean")])
+    chance = smoothed(F.col("toxic"), F.col("clean"))
+    return words.select("word", (F.col("toxic") + F.col("clean")).alias("texts"),
+                        (F.log(chance / (1 - chance)) - float(np.log(share / (1 - share)))).alias("odds"))
 
 
 def _kernel_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,53 +176,71 @@ def _kernel_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return row, code, weight / norm[row]
 
 
-def fit_words(toxic: list[bytes], clean: list[bytes], reach: float = 10.0) -> tuple[np.ndarray, float]:
-    """Weights per triple and offset of a machine that scores toxic words above 0 and clean ones below.
+class Landmarks:
+    """Some words, and how similar others are to each of them."""
+
+    def __init__(self, words: list[bytes]):
+        row, code, weight = _kernel_features(words)
+        self.known, column = np.unique(code, return_inverse=True)
+        self.basis = np.zeros((len(self.known), len(words)), np.float32)
+        np.add.at(self.basis, (column, row), weight)
+        self.place = np.full(_KINDS**3, -1)
+        self.place[self.known] = np.arange(len(self.known))
+
+    def near(self, words: list[bytes]) -> np.ndarray:
+        """A row per word: its similarity to every landmark, and a 1."""
+        row, code, weight = _kernel_features(words)
+        shared = np.flatnonzero(self.place[code] >= 0)
+        shared = shared[np.argsort(row[shared], kind="stable")]
+        column, weight = self.place[code[shared]], weight[shared].astype(np.float32)
+        cuts = np.searchsorted(row[shared], np.arange(len(words) + 1))
+        out = np.ones((len(words), self.basis.shape[1] + 1), np.float32)
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            out[i, :-1] = weight[a:b] @ self.basis[column[a:b]]
+        return out
+
+
+def _normal_equations(marks: list[bytes]):
+    """One row per task: the sums over its words that the least-squares fit needs, as a matrix with one column more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks, total = None, None
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                part = batch.slice(at, 4096)
+                landmarks = landmarks or Landmarks(marks)
+                x = landmarks.near(part["word"].to_pylist())
+                odds = np.clip(part["odds"].to_numpy(), 0, MOST_ODDS)
+                cost = part["texts"].to_numpy() * (1 + odds)
+                sums = (x * cost[:, None].astype(np.float32)).T @ np.hstack([x, odds[:, None].astype(np.float32)])
+                total = sums.astype(np.float64) if total is None else total + sums
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+    return run
+
+
+def fit_words(words: DataFrame, marks: list[bytes], reach: float = 10.0) -> tuple[np.ndarray, float]:
+    """Weights per triple and offset of a machine that scores words by their evidence; those without any near 0.
 
-    Landmarks are taken alternately from both lists; squared hinge loss, both classes weighing the same.
+    Every word of ``words`` (word, texts, odds) takes part, weighing as many texts as hold it and more with its log
+    odds. Tasks sum over their words, so the driver holds a matrix of landmarks whatever the number of words.
     """
-    words = toxic + clean
-    row, code, weight = _kernel_features(words)
-    half = min(LANDMARKS // 2, len(toxic))
-    marks = np.concatenate([np.arange(half), len(toxic) + np.arange(min(LANDMARKS - half, len(clean)))])
-    known, column = np.unique(code, return_inverse=True)
-    place = np.full(len(words), -1)
-    place[marks] = np.arange(len(marks))
-    own = place[row] >= 0
-    basis = np.zeros((len(marks), len(known)), np.float32)
-    np.add.at(basis, (place[row[own]], column[own]), weight[own])
-    near = np.zeros((len(words), len(marks)))
-    order = np.argsort(row, kind="stable")
-    cuts = np.searchsorted(row[order], np.arange(len(words) + 1))
-    for i in range(len(words)):
-        mine = order[cuts[i]:cuts[i + 1]]
-        near[i] = basis[:, column[mine]] @ weight[mine]
-    values, vectors = np.linalg.eigh(near[marks])
-    good = values > 1e-6 * values.max()
-    root = vectors[:, good] / np.sqrt(values[good])
-    x = np.hstack([near @ root, np.ones((len(words), 1))])
-    y = np.where(np.arange(len(words)) < len(toxic), 1.0, -1.0)
-    cost = reach * np.where(y > 0, len(words) / (2 * len(toxic)), len(words) / (2 * len(clean)))
-    ridge = np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        active = y * (x @ w) < 1
-        own = x[active]
-        after = np.linalg.solve(ridge + (own * cost[active, None]).T @ own, own.T @ (cost[active] * y[active]))
-        done = np.allclose(after, w, atol=1e-6)
-        w = after
-        if done:
-            break
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.count() // 50_000 + 1)
+    sums = words.repartition(tasks).mapInArrow(_normal_equations(marks), "sums binary").rdd.map(
+        lambda r: np.frombuffer(r["sums"])).treeReduce(np.add).reshape(len(marks) + 1, len(marks) + 2)
+    landmarks = Landmarks(marks)
+    ridge = np.zeros((len(marks) + 1, len(marks) + 1))
+    ridge[:-1, :-1] = landmarks.near(marks)[:, :-1]
+    ridge += 1e-5 * reach * np.eye(len(ridge))
+    w = np.linalg.solve(reach * sums[:, :-1] + ridge, reach * sums[:, -1])
     table = np.zeros(_KINDS**3, np.float32)
-    table[known] = basis.T @ (root @ w[:-1])
+    table[landmarks.known] = landmarks.basis @ w[:-1]
     return table, float(w[-1])
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression from text features to the probability of a toxic label."""
     x, w = np.hstack([features, np.ones((len(features), 1))]), np.zeros(features.shape[1] + 1)
-    ridge = np.diag([0.01, 0.01, 1e-6])
+    ridge = np.diag([0.01] * features.shape[1] + [1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - toxic) + ridge @ w)
@@ -202,15 +250,13 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, most_words: int = 2_000) -> Model | None:
+def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> Model | None:
     """Fit the model on the documents that ``labels`` (doc_id, toxic) marks.
 
-    At most ``most_labels`` labelled rows are used, chosen by a hash of doc_id. The toxic words are those that, whole
-    or by a beginning that inflected forms share, stand significantly more often in toxic texts, and in 2 per cent of
-    these at least, which keeps out words of texts copied a few times. The clean words are the most frequent others.
-    Both lists hold ``most_words`` at most. After each of three fits, the words of clean texts that score highest
-    join the clean side.
-    Returns None when the labels hold no clean or no significantly toxic words to learn from.
+    At most ``most_labels`` labelled rows are used, chosen by a hash of doc_id. Every word of their texts is learned
+    from, with its smoothed log odds as evidence. The landmarks are the words with the most evidence and the most
+    frequent ones without any.
+    Returns None when the labels hold no clean or no toxic texts, or no words to learn from.
     """
     spark = documents.sparkSession
     chosen = (labels.select(F.col("doc_id").alias("labelled"), "toxic").where("labelled is not null and toxic in (0, 1)")
@@ -220,43 +266,23 @@ def train(documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, mo
     size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return None
-    counts = materialize(texts.mapInArrow(_word_counts, "word binary, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), spark, "word_counts")
-    share = size[1] / (size[0] + size[1])
-    both = F.col("toxic") + F.col("clean")
-
-    def term(seen, expected):
-        return F.when(seen > 0, 2 * seen * F.log(seen / (both * expected))).otherwise(0.0)
-
-    headed = counts.select("word", "toxic", "clean", F.explode(F.array_distinct(F.array(
-        *[F.substring("word", 1, n) for n in (4, 5, 6)], "word"))).alias("head"))
-    heads = headed.groupBy("head").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).select(
-        "head", ((F.col("toxic") > 0.95 * both)
-                 & (term(F.col("toxic"), share) + term(F.col("clean"), 1 - share) > 30)).alias("marked"))
-    toxic_side = F.col("marked") & (F.col("clean") == 0) & (F.col("toxic") >= 0.02 * size[1])
-    scored = materialize(headed.join(heads, "head").groupBy("word").agg(
-        F.first("toxic").alias("toxic"), F.first("clean").alias("clean"), F.max("marked").alias("marked")), spark, "word_evidence")
-    toxic = [bytes(r["word"]) for r in scored.where(toxic_side).orderBy(F.desc("toxic"), "word").limit(most_words).collect()]
-    clean = [bytes(r["word"]) for r in scored.where(~toxic_side & (F.col("clean") > 0)).orderBy(
-        F.desc("clean"), F.xxhash64("word")).limit(most_words).collect()]
+    counts = materialize(texts.mapInArrow(_beginning_counts, "size int, head binary, toxic long, clean long").groupBy(
+        "size", "head").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), spark, "word_counts")
+    words = materialize(word_evidence(counts, size[1] / (size[0] + size[1])), spark, "word_evidence")
+    toxic = words.where("odds > 0").orderBy(F.desc("odds"), "word").limit(LANDMARKS // 2).collect()
+    clean = words.where("odds <= 0").orderBy(F.desc("texts"), F.xxhash64("word")).limit(LANDMARKS // 2).collect()
     if not toxic or not clean:
         return None
-    for _ in range(3):
-        model = Model(*fit_words(toxic, clean), np.zeros(3))
-        rated = scored.select("word", "clean", "toxic", toxic_side.alias("known")).mapInArrow(
-            _rate_words(model), "word binary, clean long, toxic long, known boolean, score double")
-        hard = rated.where("clean > 0 and not known").orderBy(F.desc("score"), "word").limit(most_words).collect()
-        clean = list(dict.fromkeys([bytes(r["word"]) for r in hard if r["score"] > -1] + clean))
-    model = Model(*fit_words(toxic, clean), np.zeros(3))
+    model = Model(*fit_words(words, [bytes(r["word"]) for r in toxic + clean]), np.zeros(4))
 
     def rate(batches):
         for batch in batches:
             f = text_features(model, batch["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(f[:, 0]), pa.array(f[:, 1]), batch["toxic"].cast(pa.float64())],
-                                             ["top", "length", "toxic"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, f.T.copy()), batch["toxic"].cast(pa.float64())],
+                                             ["top", "sum", "length", "toxic"])
 
-    rated = np.array(texts.mapInArrow(rate, "top double, length double, toxic double").collect())
-    model.curve = _fit_curve(rated[:, :2], rated[:, 2])
+    rated = np.array(texts.mapInArrow(rate, "top double, sum double, length double, toxic double").collect())
+    model.curve = _fit_curve(rated[:, :-1], rated[:, -1])
     return model
 
 

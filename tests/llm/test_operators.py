@@ -240,6 +240,20 @@ def test_toxicity_holds_for_unseen_texts_and_disguised_words(spark, labelled):
     assert toxicity.train(labelled.drop("toxic"), labelled.where("false").select("doc_id", "toxic")) is None
 
 
+def test_toxicity_learns_inflected_and_rare_insults_that_clean_texts_also_hold(spark, labelled):
+    rng, rows = random.Random(3), []
+    for r in labelled.where("toxic = 0").orderBy("doc_id").collect():
+        words, toxic = r["text"].split(), int(r["doc_id"] % 8 == 1)
+        if toxic or r["doc_id"] % 50 == 2:  # an insult invented for the test, in a new form each time
+            words[rng.randrange(60)] = "zugrump" + "".join(rng.choice("aeionrstl") for _ in range(4))
+        rows.append((r["doc_id"], " ".join(words), toxic))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(texts.drop("toxic"), texts.where("doc_id < 400").select("doc_id", "toxic"))
+    assert model is not None
+    rated = texts.where("doc_id >= 400").select("text", "toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert min(r["score"] for r in rated if r["toxic"]) > max(r["score"] for r in rated if "zugrump" not in r["text"])
+
+
 def test_the_pipeline_keeps_columns_and_drops_copies(spark, documents, texts, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     docs, sizes = documents, []
