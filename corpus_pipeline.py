@@ -7,6 +7,8 @@ returns where each piece of each document stands in the training sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,20 @@ from sessionrec.sources.storage import materialize
 from sessionrec.sources.tables import read_table
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    return documents.join(dropped.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(documents.columns)
+def _one_of_each(documents: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``groups`` marks as kept, and those without doc_id.
+
+    ``groups`` tells documents apart by doc_id. Where a doc_id repeats, rows are numbered in its order and the numbers
+    stand in for it, so that each row is judged by itself.
+    """
+    key, rows, named = "doc_id", documents, documents
+    if not documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = "_row"
+        rows = materialize(documents.sort("doc_id", F.monotonically_increasing_id()).withColumn(
+            key, F.monotonically_increasing_id()), documents.sparkSession, "numbered_rows")
+        named = rows.withColumn("doc_id", F.when(F.col("doc_id").isNotNull(), F.col(key)))
+    dropped = groups(named).where("not kept").select(F.col("doc_id").alias(key))
+    return rows.join(dropped.hint("shuffle_hash"), key, "left_anti").select(documents.columns)
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -31,12 +45,12 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
 
 def remove_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal texts. Empty texts are such a group; rows without doc_id stay."""
-    return _without(documents, exact_duplicates(documents).where("not kept"))
+    return _one_of_each(documents, exact_duplicates)
 
 
 def remove_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingles that agree by 80 per cent or more."""
-    return _without(documents, near_duplicates(documents, percent=80, width=5).where("not kept"))
+    return _one_of_each(documents, partial(near_duplicates, percent=80, width=5))
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

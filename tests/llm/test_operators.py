@@ -266,3 +266,15 @@ def test_the_pipeline_keeps_columns_and_drops_copies(spark, documents, texts, tm
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
+def test_each_row_of_a_repeated_doc_id_is_judged_by_itself(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    docs = spark.createDataFrame(
+        [(1, one), (1, one), (2, two), (3, two), (3, three), (None, one), (4, three + " end"), (4, "alone")], "doc_id long, text string")
+    exact = corpus_pipeline.remove_copies(spark, docs, "")
+    assert sorted(map(tuple, exact.where("doc_id is not null").collect())) == [
+        (1, one), (2, two), (3, three), (4, "alone"), (4, three + " end")]
+    near = corpus_pipeline.remove_near_copies(spark, docs, "")
+    assert sorted(map(tuple, near.where("doc_id is not null").collect())) == [(1, one), (2, two), (3, three), (4, "alone")]
+    assert exact.where("doc_id is null").count() == near.where("doc_id is null").count() == 1
