@@ -51,8 +51,8 @@ def alias_key(url: Column) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``a, b``: a page's URL and the URL that it redirects to by a refresh tag or names as canonical."""
-    head = F.element_at(F.split("html", r"(?i)<body\b", 2), 1)
-    head = F.regexp_replace(head, r"(?is)<!--.*?-->|<script\b.*?</script\s*>", "")
+    markup = F.regexp_replace("html", r"(?is)<!--.*?-->|<script\b.*?</script\s*>", "")
+    head = F.element_at(F.split(markup, r"(?i)<body\b", 2), 1)
     tags = pages.select("url", F.explode(F.regexp_extract_all(head, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))).alias("tag"))
     href = F.regexp_extract("tag", r"""(?i)\bhref\s*=\s*["']?([^"'>\s]+)""", 1)
     refresh = F.regexp_extract("tag", r"""(?i)\bcontent\s*=\s*["']?\s*[\d.]*\s*[;,]\s*url\s*=\s*["']?([^"'>\s]+)""", 1)

@@ -181,6 +181,14 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         7: ("notcom", "/de/", None, "allow")}
 
 
+def test_links_after_a_script_or_comment_that_names_the_body_tag_count(spark):
+    link = "<link rel=canonical href=http://b.com/de/1>"
+    pages = spark.createDataFrame([
+        (1, "http://a.net/1", f"<head><script>write('<body>')</script>{link}<body>"), (2, "http://a.net/2", f"<!-- <body> -->{link}"),
+        (3, "http://a.net/3", f"<head><!-- {link} --><body>{link}")], "page_id long, url string, html string")
+    assert sorted(r["a"] for r in page_links(pages).collect()) == ["http://a.net/1", "http://a.net/2"]
+
+
 def test_pages_keep_the_article_or_what_does_not_repeat(spark):
     around = "<nav>Home</nav>{}<div>all rights reserved by the owner of this site</div><footer>end</footer>"
     pages = spark.createDataFrame([
