@@ -59,47 +59,109 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(size: int, least: int, held: list[int], lengths: list[int]) -> list[int] | None:
-    """The smallest one or two pieces of a bin, ``least`` to ``size - 1`` long together, to give for a piece of ``size``."""
-    sums = [(lengths[i], (i,)) for i in held]
-    sums += [(lengths[i] + lengths[j], (i, j)) for k, i in enumerate(held) for j in held[:k]]
-    fitting = [s for s in sums if least <= s[0] < size]
-    return list(min(fitting)[1]) if fitting else None
+def least_bins(lengths: list[int], capacity: int) -> int:
+    """A number of bins that no packing can stay below.
+
+    Pieces longer than half a bin each need their own, those longer than a third one bin for two, and so on; the shorter
+    ones need what the room beside longer ones does not hold.
+    """
+    count = np.bincount(lengths, minlength=capacity + 1)
+    longer = np.cumsum(count[::-1])[::-1]  # pieces of each length or more
+    total = np.cumsum((count * np.arange(capacity + 1))[::-1])[::-1]
+    half = capacity // 2 + 1
+    shared = max(-(-int(longer[capacity // (k + 1) + 1]) // k) for k in range(1, capacity))
+    # Beside a piece longer than capacity - least, none of length least or more has room.
+    least = np.arange(1, half)
+    alone = longer[capacity - least + 1]
+    beside = (longer[half] - alone) * capacity - (total[half] - total[capacity - least + 1])
+    rest = total[least] - total[half] - beside
+    return max(shared, int((longer[half] + np.maximum(0, -(-rest // capacity))).max(initial=0)))
+
+
+class Partners:
+    """Underfull bins by what they can give for a longer piece: nothing, one piece or two.
+
+    For each total length given, one integer has a bit set for every room that some bin with such pieces has.
+    """
+
+    def __init__(self, capacity: int):
+        self.rooms = [0] * capacity
+        self.widest = np.full(capacity, -1)
+        self.bins: dict[tuple[int, int], set[int]] = {}
+
+    @staticmethod
+    def gifts(held: list[int]) -> dict[int, tuple[int, ...]]:
+        """The pieces (lengths) for each total that one or two of them have."""
+        one = sorted(set(held))
+        two = {a + b: (a, b) for k, a in enumerate(one) for b in one[k + (held.count(a) < 2):]}
+        return two | {a: (a,) for a in one} | {0: ()}
+
+    def change(self, number: int, held: list[int], room: int, present: bool) -> None:
+        """Add bin ``number`` or take it out."""
+        for given in self.gifts(held):
+            if given < len(self.rooms):
+                here = self.bins.setdefault((given, room), set())
+                (here.add if present else here.discard)(number)
+                if present or not here:
+                    self.rooms[given] = self.rooms[given] & ~(1 << room) | present << room
+                    self.widest[given] = self.rooms[given].bit_length() - 1
+
+    def find(self, size: int) -> tuple[int, int] | None:
+        """A bin that takes a piece of ``size`` for the shortest pieces, and their total; of several the fullest."""
+        fitting = np.flatnonzero(self.widest[:size] >= np.arange(size, 0, -1))
+        if not len(fitting):
+            return None
+        given = int(fitting[0])
+        rooms = self.rooms[given] >> (size - given)
+        room = size - given + (rooms & -rooms).bit_length() - 1
+        return next(iter(self.bins[given, room])), given
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search that empties bins: the emptier ones give their pieces to fuller underfull bins.
+    """Local search that empties bins: the emptiest ones give their pieces to fuller underfull bins.
 
     A piece moves where it fits; else it is exchanged for one or two pieces that are shorter together. Each step adds
-    to the sum of squared fills, so the search ends: when no step is left, or when as few bins remain as the total
-    length allows.
+    to the sum of squared fills. The search ends when no step is left, or no fewer bins are possible.
+    Bins with the same lengths have the same steps open to them, so when one has none left the others are passed over.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    least_bins = -(-sum(fill) // capacity)
-    left, changed = len(bins), True
-    while left > least_bins and changed:
-        changed = False
-        under = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=lambda k: fill[k])
-        for place, low in enumerate(under):
-            for i in sorted(bins[low], key=lambda i: -lengths[i]):
-                for k in reversed(under[place + 1:]):
-                    room = capacity - fill[k]
-                    if not room or fill[k] < fill[low]:
-                        continue
-                    back = [] if lengths[i] <= room else _exchange(lengths[i], lengths[i] - room, bins[k], lengths)
-                    if back is not None:
-                        gain = lengths[i] - sum(lengths[j] for j in back)
-                        bins[low] = [j for j in bins[low] if j != i] + back
-                        bins[k] = [j for j in bins[k] if j not in back] + [i]
-                        fill[low] -= gain
-                        fill[k] += gain
-                        changed = True
-                        break
-            if not fill[low]:
+    least, left = least_bins(lengths, capacity), len(bins)
+    moved = True
+    while left > least and moved:
+        moved = False
+        held = [[lengths[i] for i in b] for b in bins]
+        room = [capacity - sum(h) for h in held]
+        partners = Partners(capacity)
+        under = sorted((k for k in range(len(bins)) if room[k]), key=lambda k: -room[k])
+        for k in under:
+            partners.change(k, held[k], room[k], True)
+        stuck: set[tuple[int, ...]] = set()
+        for low in under:
+            partners.change(low, held[low], room[low], False)
+            while held[low] and room[low] and tuple(sorted(held[low])) not in stuck:
+                steps = ((size, partners.find(size)) for size in sorted(set(held[low]), reverse=True))
+                size, found = next((s for s in steps if s[1]), (0, None))
+                if not found:
+                    stuck.add(tuple(sorted(held[low])))
+                    break
+                stuck.clear()
+                moved = True
+                other, given = found
+                partners.change(other, held[other], room[other], False)
+                for source, target, sizes in ((low, other, (size,)), (other, low, partners.gifts(held[other])[given])):
+                    for s in sizes:
+                        at = held[source].index(s)
+                        held[target].append(held[source].pop(at))
+                        bins[target].append(bins[source].pop(at))
+                room[low] += size - given
+                room[other] -= size - given
+                if room[other]:
+                    partners.change(other, held[other], room[other], True)
+            if not held[low]:
                 left -= 1
-            if changed:
-                break
-    return [b for b in bins if b]
+                if left == least:
+                    break
+        bins = [b for b in bins if b]
+    return bins
 
 
 def _pack(capacity: int):
