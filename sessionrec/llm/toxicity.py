@@ -218,15 +218,27 @@ def _normal_equations(marks: list[bytes]):
     return run
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for sums in batch["sums"]:
+            part = np.frombuffer(sums.as_buffer())
+            total = part if total is None else total + part
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+
 def fit_words(words: DataFrame, marks: list[bytes], reach: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights per triple and offset of a machine that scores words by their evidence; those without any near 0.
 
     Every word of ``words`` (word, texts, odds) takes part, weighing as many texts as hold it and more with its log
-    odds. Tasks sum over their words, so the driver holds a matrix of landmarks whatever the number of words.
+    odds. Tasks sum over their words and one adds up the sums, so the driver holds a matrix of landmarks whatever the
+    number of words.
     """
-    tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.count() // 50_000 + 1)
-    sums = words.repartition(tasks).mapInArrow(_normal_equations(marks), "sums binary").rdd.map(
-        lambda r: np.frombuffer(r["sums"])).treeReduce(np.add).reshape(len(marks) + 1, len(marks) + 2)
+    tasks = words.count() // 50_000 + 1
+    sums = words.repartition(tasks).mapInArrow(_normal_equations(marks), "sums binary").repartition(1).mapInArrow(
+        _add_up, "sums binary").first()["sums"]
+    sums = np.frombuffer(sums).reshape(len(marks) + 1, len(marks) + 2)
     landmarks = Landmarks(marks)
     ridge = np.zeros((len(marks) + 1, len(marks) + 1))
     ridge[:-1, :-1] = landmarks.near(marks)[:, :-1]
