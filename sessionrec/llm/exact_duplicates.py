@@ -7,7 +7,7 @@ exactly when their texts are equal: numbers stand for compared content, not for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrec.sources.storage import materialize
@@ -36,7 +36,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     A block whose hash occurs once proves its document unique, so only texts whose blocks all recur are moved and
     numbered. Null texts count as empty, and empty texts equal each other. Rows without doc_id are left out; of rows
-    that repeat a doc_id each is a document of its own. Other columns are ignored.
+    that repeat a doc_id each is a document of its own, and of equal ones among them only one is kept. Other columns
+    are ignored.
     """
     spark = documents.sparkSession
     docs = documents.where("doc_id is not null").select(
@@ -64,12 +65,16 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     named = materialize(known.drop("hashes").join(named.select(*_ROW, "name").distinct(), _ROW, "left"), spark, "identities")
     best = F.struct("chars", (-F.col("doc_id")).alias("first"))
-    groups = materialize(named.where("name is not null").groupBy("name").agg(
-        (-F.max(best)["first"]).alias("keep"), F.count("*").alias("size")), spark, "groups")
-    keep = F.coalesce("keep", "doc_id")
-    return named.join(groups, "name", "left").select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == keep).alias("kept"), "text_sha256")
+    copies = named.where("name is not null")
+    groups = materialize(copies.groupBy("name").agg(
+        (-F.max(best)["first"]).alias("keep_id"), F.count("*").alias("group_size")), spark, "groups")
+    same = Window.partitionBy("name", "doc_id").orderBy(F.desc("chars"), "mark")
+    copies = copies.withColumn("number", F.row_number().over(same)).join(groups, "name").select(
+        "doc_id", "keep_id", "group_size", ((F.col("doc_id") == F.col("keep_id")) & (F.col("number") == 1)).alias("kept"),
+        "text_sha256")
+    return copies.union(named.where("name is null").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
+        "text_sha256"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrec.sources.storage import materialize
@@ -35,6 +35,38 @@ def source_targets(sources: DataFrame) -> DataFrame:
         F.col("cap").cast("double"), F.coalesce(common * F.col("weight"), F.col("cap").cast("double"))).alias("target"))
 
 
+def _placed(documents: DataFrame, row: Column, seed: int) -> DataFrame:
+    """Each document's ``row``, its words, and its random place: a ``key``, in a ``slice`` of all keys of its ``origin``."""
+    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    return documents.select(
+        row.alias("row"), F.struct("source").alias("origin"), key.alias("key"), F.shiftright(key, 54).alias("slice"),
+        F.xxhash64("text").alias("mark"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
+
+
+def _taken(placed: DataFrame) -> DataFrame:
+    """Add ``source_size, target, taken, copies`` to the rows of :func:`_placed`."""
+    spark = placed.sparkSession
+    slices = materialize(placed.groupBy("origin", "slice").agg(F.sum("size").alias("words")), spark, "slice_words")
+    targets = source_targets(slices.groupBy("origin.source").agg(F.sum("words").alias("source_size")))
+    passed = F.sum("words").over(Window.partitionBy("origin").orderBy("slice"))
+    before = slices.withColumn("slice_before", passed - F.col("words")).join(
+        targets.select(F.struct("source").alias("origin"), "source_size", "target"), "origin").drop("words")
+
+    order = Window.partitionBy("origin", "slice").orderBy("key", "size", "mark").rowsBetween(Window.unboundedPreceding, 0)
+    budget = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    return (
+        placed.withColumn("running", F.sum("size").over(order))
+        .join(before, ["origin", "slice"])
+        .withColumn("epochs", epochs)
+        .withColumn("rest", budget - F.col("epochs") * F.col("source_size")
+                    - F.col("slice_before") - F.col("running") + F.col("size"))
+        .select("row", "size", "source_size", "target",
+                (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", "rest"))).cast("long").alias("taken"),
+                (F.col("epochs") + (F.col("rest") > F.col("size") / 2).cast("int")).cast("int").alias("copies")))
+
+
 def mix_sources(documents: DataFrame, seed: int = 1) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies`` for every document.
 
@@ -47,31 +79,17 @@ def mix_sources(documents: DataFrame, seed: int = 1) -> DataFrame:
     Null and empty texts have no words: nothing is taken of them, and they are copied when their place is. Rows
     without doc_id share one place; a repeated row counts each time. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
-    sizes = materialize(documents.select(
-        F.col("doc_id").cast("long"), "source", key.alias("key"), F.shiftright(key, 54).alias("slice"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")),
-        spark, "word_counts")
-    slices = materialize(sizes.groupBy("source", "slice").agg(F.sum("size").alias("words")), spark, "slice_words")
-    targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")))
-    passed = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    before = slices.withColumn("slice_before", passed - F.col("words")).alias("s").join(
-        targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("s.source").alias("from"), F.col("slice").alias("part"), "slice_before", "source_size", "target")
-
-    order = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    budget = F.round("target").cast("long")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    return (
-        sizes.withColumn("running", F.sum("size").over(order))
-        .join(before, F.col("source").eqNullSafe(F.col("from")) & (F.col("slice") == F.col("part")))
-        .withColumn("epochs", epochs)
-        .withColumn("rest", budget - F.col("epochs") * F.col("source_size")
-                    - F.col("slice_before") - F.col("running") + F.col("size"))
-        .select("doc_id", "size", "source_size", "target",
-                (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", "rest"))).cast("long").alias("taken"),
-                (F.col("epochs") + (F.col("rest") > F.col("size") / 2).cast("int")).cast("int").alias("copies")))
+    placed = _placed(documents, F.col("doc_id").cast("long"), seed)
+    return _taken(materialize(placed, documents.sparkSession, "word_counts")).withColumnRenamed("row", "doc_id")
+
+
+def mixed_copies(documents: DataFrame, seed: int = 1) -> DataFrame:
+    """The documents themselves, each as often as :func:`mix_sources` copies it, with all their columns and no others.
+
+    Every row is counted by itself, whatever its doc_id: null, unique or on several texts.
+    """
+    every = _taken(_placed(documents, F.struct("*"), seed)).where("copies > 0")
+    return every.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,16 @@ from sessionrec.llm.words import mix, shingle_sets
 from sessionrec.sources.storage import materialize
 from sessionrec.sources.tables import read_table
 
-BANDS, BAND_WIDTH = 32, 6
+#: Two sets that are 85 (80) per cent alike share no band once in 4 billion (4 million) times.
+BANDS, BAND_WIDTH = 38, 5
 REGISTERS = BANDS * BAND_WIDTH
 BASE = 1.02
 #: Members of a group that one task compares with each other, or with as many others.
 BLOCK = 1024
-#: How far below the threshold a likelihood estimate may lie before a pair is ruled out: four standard errors.
-MARGIN = 0.1
+#: How far below the threshold a likelihood estimate may lie before a pair is ruled out: five standard errors and more.
+MARGIN = 0.16
+#: Parts that a group's documents are dealt to while they learn its size.
+DEALT = 64
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTOR, _SHIFT = (_seeds[:REGISTERS] | np.uint32(1))[:, None], _seeds[REGISTERS:, None]
@@ -182,8 +185,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 3) ->
     banded = first.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     pairs = materialize(banded.join(shared, "band").select("pivot", "doc_id").distinct(), spark, "groups")
-    parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    groups = pairs.join(parts, "pivot").groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "parts")).alias("groups"))
+    large = pairs.groupBy("pivot").count().where(F.col("count") > BLOCK).select(
+        "pivot", F.ceil(F.col("count") / BLOCK).alias("parts"), F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("deal"))
+    groups = pairs.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(DEALT)).cast("int")).join(
+        large, ["pivot", "deal"], "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long"))).groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "parts")).alias("groups"))
     links = (
         docs.join(groups.hint("shuffle_hash"), "doc_id")
         .mapInArrow(_members(width), "pivot long, cell long, part long, doc_id long, sketch binary, shingles binary")

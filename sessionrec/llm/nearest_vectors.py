@@ -22,7 +22,9 @@ from sessionrec.sources.tables import read_table
 CURVES, AXES, BITS = 4, 7, 9
 #: Neighbours on each side of a query along a curve.
 REACH = 64
-QUERY_BLOCK, ROW_BLOCK = 1024, 4096
+QUERY_BLOCK, ROW_BLOCK = 8192, 4096
+#: Queries whose scores against a block of rows are held at once.
+AT_ONCE = 512
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -63,7 +65,7 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         if len(batch):
             x = _matrix(batch["vector"])
-            x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
+            x = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
             for curve in range(CURVES):
                 random = np.random.default_rng(curve)
                 spread = 1 / (1 + np.exp(-1.7 * x @ random.normal(size=(x.shape[1], AXES))))
@@ -111,13 +113,15 @@ def _scan(k: int):
                 y = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
                 floor = np.frombuffer(row["q_floors"])
                 found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-                products = x @ y.T
-                slack = 1e-9 * np.maximum(1, np.abs(products).max(axis=1))
                 for q in range(len(queries)):
-                    near = np.flatnonzero((products[q] >= floor[q] - slack[q]) & (ids != queries[q]))
+                    if q % AT_ONCE == 0:
+                        products = x[q:q + AT_ONCE] @ y.T
+                        slack = 1e-9 * np.maximum(1, np.abs(products).max(axis=1))
+                    row, spare = products[q % AT_ONCE], slack[q % AT_ONCE]
+                    near = np.flatnonzero((row >= floor[q] - spare) & (ids != queries[q]))
                     if len(near) > 4 * k:
-                        least = np.partition(products[q][near], -k)[-k]
-                        near = near[products[q][near] >= least - slack[q]]
+                        least = np.partition(row[near], -k)[-k]
+                        near = near[row[near] >= least - spare]
                     scores = _products(x[q], y[near])
                     best = _best(ids[near], scores, k)
                     found.append((np.full(len(best), queries[q]), ids[near][best], scores[best]))
@@ -132,7 +136,8 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 def curve_neighbours(rows: DataFrame, k: int) -> DataFrame:
     """``query_id, vec_id, score``: the best ``k`` of the rows near each query on any curve."""
-    return (rows.mapInArrow(_place_on_curves, "curve int, key long, id long, is_query boolean, vector array<float>")
+    kind = dict(rows.dtypes)["vector"]
+    return (rows.mapInArrow(_place_on_curves, f"curve int, key long, id long, is_query boolean, vector {kind}")
             .repartitionByRange("curve", "key", "id").sortWithinPartitions("curve", "key", "id")
             .mapInArrow(_compare_neighbours(k), "query_id long, vec_id long, score double"))
 
@@ -149,10 +154,11 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad
                          & F.exists("embedding", lambda v: v != 0))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     usual = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     rows = materialize(rows.where(F.size("embedding") == (usual["length"] if usual else 0)).select(
         F.col("vec_id").cast("long").alias("id"), is_query.alias("is_query"),
-        F.col("embedding").cast("array<float>").alias("vector")).dropDuplicates(["id"]), spark, "vectors")
+        F.col("embedding").cast(kind).alias("vector")).dropDuplicates(["id"]), spark, "vectors")
 
     near = _top(curve_neighbours(rows, k), k)
     floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))

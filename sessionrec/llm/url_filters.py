@@ -44,9 +44,9 @@ def _verdict(rule: Column, rules: dict[str, str]) -> Column:
 
 
 def alias_key(url: Column) -> Column:
-    """A URL without its fragment, its host in lower case."""
-    return F.concat(F.lower(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)),
-                    F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+    """A URL without its fragment, its host in lower case. One without ``://`` has none and is no alias of anything."""
+    return F.when(F.contains(url, F.lit("://")), F.concat(F.lower(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)),
+                                                       F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)))
 
 
 def page_links(pages: DataFrame) -> DataFrame:

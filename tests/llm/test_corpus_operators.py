@@ -21,11 +21,11 @@ import corpus_pipeline
 from sessionrec.llm import toxicity
 from sessionrec.llm.components import connected_components
 from sessionrec.llm.exact_duplicates import exact_duplicates
-from sessionrec.llm.mixing import mix_sources
+from sessionrec.llm.mixing import mix_sources, mixed_copies
 from sessionrec.llm.near_duplicates import near_duplicates
 from sessionrec.llm.nearest_vectors import hilbert_keys, nearest_vectors
-from sessionrec.llm.packing import best_fit, improve, pack_documents
-from sessionrec.llm.page_text import extract_text
+from sessionrec.llm.packing import best_fit, improve, least_bins, pack_documents
+from sessionrec.llm.page_text import extract_text, page_blocks
 from sessionrec.llm.pieces import Encoder
 from sessionrec.llm.sharding import shard_by_bytes
 from sessionrec.llm.token_counts import count_tokens
@@ -142,6 +142,29 @@ def test_local_search_empties_a_bin():
     assert len(bins) == 3
 
 
+@pytest.mark.parametrize("lengths", [[600] * 50_000, [300] * 50_000, [100, 340, 584] * 15_000])
+def test_many_pieces_of_few_lengths_are_packed_at_once(lengths):
+    bins = improve(best_fit(lengths, 1024), lengths, 1024)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in b) for b in bins) <= 1024
+    assert len(bins) == least_bins(lengths, 1024)
+
+
+def test_no_packing_needs_fewer_bins_than_the_bound():
+    rng = random.Random(6)
+    for _ in range(300):
+        lengths = [rng.randint(1, 12) for _ in range(6)]
+        found = {len(best_fit([lengths[i] for i in order], 12)) for order in [range(6)]}
+        fewest = next(n for n in range(1, 7) if fits(lengths, [12] * n))
+        assert least_bins(lengths, 12) <= fewest <= min(found)
+
+
+def fits(lengths, rooms):
+    """Whether the pieces fit, by trying every bin for each."""
+    return not lengths or any(
+        room >= lengths[0] and fits(lengths[1:], [*rooms[:k], room - lengths[0], *rooms[k + 1:]]) for k, room in enumerate(rooms))
+
+
 def test_shards_are_contiguous_and_even(documents, texts, none):
     rows = sorted(shard_by_bytes(documents, 4).collect())
     assert [r["shard"] for r in rows] == sorted(r["shard"] for r in rows)
@@ -167,6 +190,31 @@ def test_sources_reach_their_targets(documents, texts, none):
     assert mix_sources(none).count() == 0
 
 
+def test_every_row_is_mixed_by_itself(spark):
+    rows = [(None, "one two", "a"), (None, "three", None), (5, "four " * 4, "a"), (5, "five", "b"), (5, "five", "b"), (6, None, "b")]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, source string, row string, copies string")
+    mixed = mixed_copies(docs)
+    assert mixed.columns == docs.columns
+    counted = sum(r["copies"] for r in mix_sources(docs).collect())
+    found = [tuple(r)[:3] for r in mixed.collect()]
+    assert len(found) == counted and set(found) <= set(rows) and (None, "three", None) in found
+    assert mixed_copies(docs.where("false")).count() == 0
+
+
+def test_urls_without_a_scheme_are_no_aliases(spark):
+    pages = spark.createDataFrame([(1, "odd", "<link rel=canonical href=http://b.com/de/1>"), (2, "other", None)],
+                                  "page_id long, url string, html string")
+    assert {r["verdict"] for r in judge_urls(pages, page_links(pages)).collect()} == {"allow"}
+
+
+def test_of_equal_rows_one_is_kept(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "ab"), (3, "c"), (3, "c"), (4, "d")]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in found) == [
+        (1, 1, 4)] * 3 + [(2, 1, 4), (3, 3, 2), (3, 3, 2), (4, 4, 1)]
+    assert sorted(r["doc_id"] for r in found if r["kept"]) == [1, 3, 4]
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     pages = spark.createDataFrame([
         (1, "http://a.net/1", "<link rel='canonical' href='/2'>"),
@@ -202,6 +250,31 @@ def test_pages_keep_the_article_or_what_does_not_repeat(spark):
                     3: "another one that no other page of the site has", 4: "", 5: "plain words"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post no-comments'>one</article>", ["one"]),
+    ("<article><div class='with-sidebar'>two</div><div class='comment-list'>me too</div></article>", ["two"]),
+    ("<article><h2 id='market-share'>three</h2></article><article class='comment'>no</article>", ["three"]),
+    ("<article><p class=ad>Buy<p>four</article>", ["four"]),
+    ("<div class=sidebar><nav>menu</nav><article><ul><li>five<li class=promo>Buy<li>six</ul></article></div>", ["five", "six"]),
+])
+def test_names_hide_parts_but_never_the_article(page, text):
+    assert page_blocks(page)[0] == text
+
+
+def test_texts_that_few_pages_share_stay_and_what_many_share_goes(spark):
+    menu, quote = " ".join(f"entry{i}" for i in range(20)), " ".join(f"quoted{i}" for i in range(30))
+    own = {i: " ".join([*(f"word{i}x{k}" for k in range(12)), *([quote] if i < 2 else [])]) for i in range(30)}
+    rows = [(i, f"http://a.net/{i}", f"<div>{menu}</div><div>{text}</div>") for i, text in own.items()]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == own
+
+
+def test_double_vectors_keep_their_precision(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0 + 1e-12, 1.0]), (2, [1.0 + 2e-12, 1.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 2)
+    assert [(r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(2, 1.0 + 2e-12), (1, 1.0 + 1e-12)]
+
+
 def test_nearest_vectors_match_a_full_scan(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(700, 12)).astype(np.float32)
