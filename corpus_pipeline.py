@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionrec.llm.exact_duplicates import exact_duplicates
-from sessionrec.llm.mixing import mix_sources
+from sessionrec.llm.mixing import mixed_copies
 from sessionrec.llm.near_duplicates import near_duplicates
 from sessionrec.llm.packing import pack_documents
 from sessionrec.llm.toxicity import drop_toxic, train
@@ -54,14 +54,16 @@ def remove_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Whole documents, repeated or left out so that each source comes near its target share of the words."""
-    copies = mix_sources(documents).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return documents.join(copies.hint("shuffle_hash"), "doc_id").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    """Whole documents, repeated or left out so that each source comes near its target share of the words.
+
+    Null sources are one source. Null and empty texts add no words and go or stay with their place in the random order.
+    Each row counts by itself, also one without doc_id or with that of another.
+    """
+    return mixed_copies(documents)
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of 1024."""
+    """The documents' tokens in sequences of 1024. Null and empty texts are an end mark alone; every row is packed."""
     return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
