@@ -64,11 +64,10 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = _out(spark, "ingest_sessions", out_dir)
     raw = tables.test_sessions(spark, data_dir)
-    storage.write_table(ingest.split_events(raw), f"{out}/events", partition_by="status")
-    kept = spark.read.parquet(f"{out}/events/status=kept").select("session", "aid", "ts", "type")
+    events = storage.write_table(ingest.split_events(raw), f"{out}/events", partition_by="status")
+    kept = events.filter("status = 'kept'").select("session", "aid", "ts", "type")
     read = ingest.read_counts(raw).first()
-    status = {r["status"]: r["n"] for r in spark.read.parquet(f"{out}/events")
-              .groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    status = {r["status"]: r["n"] for r in events.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     report = {
         "lines_read": int(read["lines_read"]),
         "events_read": int(read["events_read"]),
@@ -85,9 +84,8 @@ def ingest_session_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, "ingest_session_lines", out_dir)
     parsed = ingest.parse_session_lines(tables.read_table(spark, data_dir, "session_lines", ["line_id", "line"]))
     storage.write_table(parsed.filter("reason is not null").select("line_id", "reason").distinct(), f"{out}/bad_lines")
-    storage.write_table(ingest.split_events(parsed.filter("reason is null")), f"{out}/events", partition_by="status")
-    events = spark.read.schema("session long, aid long, ts long, type int, status string").parquet(f"{out}/events")
-    return events.filter("status = 'kept'").drop("status")
+    events = storage.write_table(ingest.split_events(parsed.filter("reason is null")), f"{out}/events", partition_by="status")
+    return events.filter("status = 'kept'").select("session", "aid", "ts", "type")
 
 
 def import_submission_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -723,7 +721,7 @@ def train_pointwise_ranker(spark, data_dir, action: str = "carts", out_dir: str
 
 def train_pairwise_ranker(spark, data_dir, action: str = "carts", out_dir: str | None = None,
                           dataset: str | None = None):
-    """Pairwise boosted ranker, stopped on validation recall at 20; its validation scores."""
+    """Boosted trees with a ranking objective, stopped on validation recall at 20; their validation scores."""
     data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "train_pairwise_ranker", out_dir)
     scores, _ = learn.train_pairwise(data, _folds(data), out)
@@ -744,7 +742,7 @@ def tune_ranker(spark, data_dir, action: str = "carts", n_trials: int = 20, out_
     """Seeded random search of depth, step and regularisation by out-of-fold macro recall."""
     data = _ranker_data(spark, data_dir, action, dataset)
     out = _out(spark, "tune_ranker", out_dir)
-    return storage.write_table(learn.tune(data, _folds(data), out, n_trials=n_trials), f"{out}/trials")
+    return storage.write_table(learn.tune(data, _folds(data), n_trials), f"{out}/trials")
 
 
 def feature_importance(spark, data_dir, action: str = "carts", out_dir: str | None = None,

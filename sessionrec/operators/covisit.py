@@ -87,9 +87,9 @@ def covisit_buy2buy(events: DataFrame, period_ms: int = TWO_WEEKS_MS,
 
 
 def log_time_range(events: DataFrame) -> tuple[int, int]:
-    """First and last timestamp of the log: two scalars."""
+    """First and last timestamp of the log: two scalars, both 0 for a log without events."""
     r = events.agg(F.min("ts").alias("t0"), F.max("ts").alias("t1")).first()
-    return int(r["t0"]), int(r["t1"])
+    return int(r["t0"] or 0), int(r["t1"] or 0)
 
 
 def covisit_clicks(events: DataFrame, period_ms: int = DAY_MS,

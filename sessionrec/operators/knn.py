@@ -3,7 +3,8 @@
 ``sim(i, j) = Σ_s x(s, i)·x(s, j) / (|x_i|·|x_j|)``. Item columns are first
 scaled to unit norm (norms from a ``groupBy('aid')``, joined back), then the
 session self-join emits ``y(s, i)·y(s, j)`` once per unordered pair and a partial-then-final sum per
-item pair gives the cosine. Only pairs sharing a session get an edge.
+item pair gives the cosine. Only pairs sharing a session get an edge. A long session is cut into blocks of
+items, whose pairs of blocks are joined in different tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionrec.functions.columns import round9, top_k_per_group
+from sessionrec.sources.storage import materialize
+
+#: Items of a session that one task pairs with each other, or with as many others.
+SESSION_BLOCK = 512
 
 
 def tfidf_weights(weights: DataFrame) -> DataFrame:
@@ -36,6 +41,26 @@ def unit_columns(x: DataFrame) -> DataFrame:
     )
 
 
+def summed_products(y: DataFrame, columns: list[str], block: int = SESSION_BLOCK) -> DataFrame:
+    """Per unordered item pair (``aid <= aid_right``) the sum over shared sessions of the products of ``columns``.
+
+    A session with more than ``block`` items has them dealt to parts by hash. An item of part ``a`` meets those of part ``b``
+    in the cell ``(a, b)``, ``a <= b``, so the pairs of one session spread over as many keys as it has cells.
+    """
+    y = materialize(y, y.sparkSession, "unit_columns")
+    long = y.groupBy("session").count().filter(F.col("count") > block).select(
+        "session", F.ceil(F.col("count") / block).cast("int").alias("_parts"))
+    cut = y.join(long, "session", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1))).withColumn(
+        "_part", F.pmod(F.xxhash64("aid"), F.col("_parts")).cast("int"))
+    left = cut.select("session", "aid", *columns, F.col("_part").alias("_a"),
+                      F.explode(F.sequence("_part", F.col("_parts") - 1)).alias("_b"))
+    right = cut.select("session", F.col("aid").alias("_other"), *[F.col(c).alias(f"_r_{c}") for c in columns],
+                       F.explode(F.sequence(F.lit(0), "_part")).alias("_a"), F.col("_part").alias("_b"))
+    return (left.join(right, ["session", "_a", "_b"]).filter("_a < _b or aid <= _other")
+            .groupBy(F.least("aid", "_other").alias("aid"), F.greatest("aid", "_other").alias("aid_right"))
+            .agg(*[F.sum(F.col(c) * F.col(f"_r_{c}")).alias(c) for c in columns]))
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Edges in both directions from sums of unordered pairs (``aid <= aid_right``); the diagonal stays single."""
     ends = F.array(F.struct("aid", "aid_right"), F.struct(F.col("aid_right").alias("aid"), F.col("aid").alias("aid_right")))
@@ -45,14 +70,7 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 def cosine_similarity(x: DataFrame) -> DataFrame:
     """All item pairs that share a session, with their cosine (the diagonal included)."""
-    y = unit_columns(x)
-    right = y.select("session", F.col("aid").alias("aid_right"), F.col("y").alias("y_right"))
-    return both_directions(
-        y.join(right, "session")
-        .filter(F.col("aid") <= F.col("aid_right"))
-        .groupBy("aid", "aid_right")
-        .agg(F.sum(F.col("y") * F.col("y_right")).alias("sim"))
-    )
+    return both_directions(summed_products(unit_columns(x), ["y"]).withColumnRenamed("y", "sim"))
 
 
 def item_knn(weights: DataFrame, k: int = 100, tfidf: bool = False) -> DataFrame:
@@ -119,9 +137,7 @@ def item_knn_multi(x: DataFrame, ks: dict[str, int]) -> DataFrame:
         "session", "aid",
         *[F.when(F.col(f"_n_{c}") > 0, F.col(c) / F.col(f"_n_{c}")).alias(c) for c in runs],
     )
-    right = y.select("session", F.col("aid").alias("aid_right"), *[F.col(c).alias(f"_r_{c}") for c in runs])
-    sims = both_directions(y.join(right, "session").filter(F.col("aid") <= F.col("aid_right")).groupBy(
-        "aid", "aid_right").agg(*[F.sum(F.col(c) * F.col(f"_r_{c}")).alias(c) for c in runs]))
+    sims = both_directions(summed_products(y, runs))
     long = sims.select(
         "aid", "aid_right",
         F.explode(F.array(*[F.struct(F.lit(c).alias("run"), round9(c).alias("sim")) for c in runs])).alias("_s"),

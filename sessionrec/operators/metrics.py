@@ -240,7 +240,7 @@ def classifier_metrics(scored: DataFrame, buckets: int = 4096) -> DataFrame:
         "action",
         "rows",
         "positives",
-        F.when((F.col("positives") > 0) & (neg > 0), F.col("num") / (F.col("positives") * neg)).alias("auc"),
+        F.when((F.col("positives") > 0) & (neg > 0), F.col("num") / F.col("positives") / neg).alias("auc"),
         "logloss",
     )
 

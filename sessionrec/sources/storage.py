@@ -40,12 +40,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return it read back, which also cuts its lineage."""
+    """Write ``df`` as Parquet and return it read back, which also cuts its lineage.
+
+    It is read with its own schema, since a partitioned table without rows leaves no file to take one from.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

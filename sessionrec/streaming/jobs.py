@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.functions.columns import EVENT_COLUMNS, top_k_per_group, type_code
-from sessionrec.sources.ingest import RAW_SESSION_SCHEMA
+from sessionrec.functions.columns import EVENT_COLUMNS, top_k_per_group
+from sessionrec.sources.ingest import RAW_SESSION_SCHEMA, split_events
 
 TRAIN_EVENT_SCHEMA = "session bigint, aid bigint, ts bigint, type int"
 
@@ -44,29 +44,6 @@ def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by=None, mode:
     return running
 
 
-def tag_stream_events(raw: DataFrame) -> DataFrame:
-    """Kept and quarantined events of raw session lines, each distinct row once across batches."""
-    ev = raw.select(F.col("session").cast("long").alias("session"), F.explode("events").alias("e"))
-    code = type_code(F.col("e.type"))
-    reason = (
-        F.when(F.col("e").isNull(), F.lit("null event"))
-        .when(F.col("e.aid").isNull(), F.lit("null aid"))
-        .when(F.col("e.ts").isNull(), F.lit("null ts"))
-        .when(F.col("e.type").isNull(), F.lit("null type"))
-        .when(code.isNull(), F.concat(F.lit("unknown type: "), F.col("e.type")))
-    )
-    kept = reason.isNull()
-    return ev.select(
-        F.when(kept, F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
-        "session",
-        F.col("e.aid").cast("long").alias("aid"),
-        F.col("e.ts").cast("long").alias("ts"),
-        code.alias("type"),
-        F.when(kept, F.lit(None).cast("string")).otherwise(F.col("e.type")).alias("type_name"),
-        reason.alias("reason"),
-    ).dropDuplicates(["status", "session", "aid", "ts", "type", "type_name", "reason"])
-
-
 def ingest_sessions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            max_files_per_trigger: int = 1, once: bool = True) -> DataFrame:
     """Continuously flatten raw session lines from ``source`` into ``sink``.
@@ -80,12 +57,12 @@ def ingest_sessions_stream(spark: SparkSession, source: str, sink: str, checkpoi
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source)
     )
-    _run(tag_stream_events(raw), sink, checkpoint, partition_by="status", once=once)
+    _run(split_events(raw), sink, checkpoint, partition_by="status", once=once)
     return read_ingested(spark, sink)
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).filter(F.col("status") == "kept").select(*EVENT_COLUMNS)
+    return spark.read.schema(f"{TRAIN_EVENT_SCHEMA}, status string").parquet(sink).filter(F.col("status") == "kept").select(*EVENT_COLUMNS)
 
 
 def daily_counts_stream(events: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionrec import jobs
 from sessionrec.functions.columns import type_code
-from sessionrec.operators import factors, features, metrics, profile
+from sessionrec.operators import factors, features, knn, metrics, profile
 
 
 def test_type_names_lose_all_white_space_around_them(spark):
@@ -72,3 +73,40 @@ def test_methods_are_compared_by_weighted_recall(spark):
     got = {(r["method"], r["type"]): r["recall"] for r in metrics.compare_recall(lists, labels, ["a", "b"], 2).collect()}
     assert got == pytest.approx({("a", "clicks"): 0.5, ("a", "carts"): 0, ("a", "orders"): 1, ("a", "total"): 0.65,
                                  ("b", "clicks"): 0, ("b", "carts"): 0, ("b", "orders"): 0, ("b", "total"): 0})
+
+
+def test_a_long_session_is_paired_in_blocks_with_the_same_sums(spark):
+    rng = random.Random(2)
+    rows = [(s, a, rng.random(), rng.random()) for s, n in ((1, 90), (2, 7), (3, 1), (4, 31)) for a in rng.sample(range(100), n)]
+    y = spark.createDataFrame(rows, "session long, aid long, x double, z double")
+    expected = {}
+    for s, a, x, z in rows:
+        for t, b, v, w in rows:
+            if s == t and a <= b:
+                u, q = expected.get((a, b), (0, 0))
+                expected[a, b] = u + x * v, q + z * w
+    for block in (8, 1000):
+        found = {(r["aid"], r["aid_right"]): (r["x"], r["z"]) for r in knn.summed_products(y, ["x", "z"], block).collect()}
+        assert found.keys() == expected.keys() and all(found[k] == pytest.approx(v) for k, v in expected.items())
+
+
+def test_jobs_on_tables_without_rows(spark, tmp_path):
+    schemas = {
+        "train_events": "session long, aid long, ts long, type int",
+        "test_sessions": "session long, events array<struct<aid: long, ts: long, type: string>>",
+        "test_labels": "session long, type string, ground_truth array<long>",
+        "submission_rows": "source string, session_type string, labels string",
+        "session_lines": "line_id long, line string",
+        "submission_lines": "line_id long, source string, line string",
+        "item_vectors": "aid long, vector array<float>",
+        "session_factors": "session long, vector array<float>",
+        "ranker_scores": "session long, action string, aid long, " + ", ".join(f"scores_fold{i} double" for i in range(5)),
+    }
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.ingest_sessions, jobs.ingest_session_lines, jobs.canonical_events, jobs.ingest_sessions_stream,
+                jobs.session_profile, jobs.item_profile, jobs.popular_items, jobs.warm_filter, jobs.weights_recency,
+                jobs.covisit_clicks, jobs.covisit_carts_orders, jobs.top_neighbors, jobs.recommend_clicks, jobs.recommend_carts,
+                jobs.recommend_orders, jobs.item_knn_cosine, jobs.recommend_from_factors, jobs.classifier_metrics,
+                jobs.read_submission, jobs.import_submission_files):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
