@@ -766,6 +766,7 @@ FEATURE_SETS = {
 def feature_group_comparison(spark, data_dir, action: str = "orders", k: int = 20, out_dir: str | None = None):
     """Out-of-fold recall of the ranker with four choices of features, on the same candidates, labels and folds.
 
+    Models learn from sampled candidates and rank all candidates of all sessions, also of those without a correct one.
     Labels that no candidate covers count as missed. A value that a feature group leaves open counts as 0.
     """
     out = _out(spark, "feature_group_comparison", out_dir)
@@ -773,13 +774,13 @@ def feature_group_comparison(spark, data_dir, action: str = "orders", k: int = 2
     split = ranker_data.stored_split(events)
     parts = {g: None for groups in FEATURE_SETS.values() for g in groups}
     data = storage.write_table(
-        ranker_data.ranker_dataset(events, action, groups=tuple(parts), split=split).fillna(0), f"{out}/dataset")
+        ranker_data.ranker_dataset(events, action, groups=tuple(parts), split=split, everything=True).fillna(0), f"{out}/dataset")
     folds = _folds(data)
 
     def compared(name):
         columns = plan_features.columns_of_groups(learn.feature_columns(data), FEATURE_SETS[name])
         scores, _ = learn.out_of_fold_scores(
-            data.select("session", "aid", "target", *columns), folds, f"{out}/{name}", parallel=5)
+            data.select("session", "aid", "target", "trained", *columns), folds, f"{out}/{name}", parallel=5)
         scored = scores.select("session", F.lit(action).alias("action"), "aid", round9("score").alias("score"))
         recall = metrics.out_of_fold_recall(scored, split[2], k).filter(F.col("action") == action).first()["recall"]
         return name, len(columns), float(recall or 0.0)

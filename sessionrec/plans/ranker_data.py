@@ -53,7 +53,8 @@ def with_features(rows: DataFrame, train: DataFrame, sessions: DataFrame, ranks:
 
 def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50, seed: int = 42,
                    vectors: DataFrame | None = None, rule_k: int = 200, knn_k: int = 100,
-                   groups=plan_features.FEATURE_GROUPS, split: tuple[DataFrame, ...] | None = None) -> DataFrame:
+                   groups=plan_features.FEATURE_GROUPS, split: tuple[DataFrame, ...] | None = None,
+                   everything: bool = False) -> DataFrame:
     """``session, aid, type, target`` and the features of ``groups`` (71 by default) for one action type.
 
     Candidates are the rule lists (top ``rule_k``) and the four item-kNN runs (top ``knn_k``).
@@ -61,6 +62,9 @@ def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50
     kNN candidates, the sampled labels, the vectors) is written once to the
     shared checkpoint folder and read back: no stage is recomputed, and a lost
     executor replays at most one stage. ``split`` is a :func:`stored_split` of ``events``, if there is one.
+
+    The rows are meant for training: sessions with a positive, and a sample of their negatives. With ``everything``,
+    all candidates of all sessions are returned and ``trained`` marks those rows.
     """
     spark = events.sparkSession
 
@@ -72,8 +76,14 @@ def ranker_dataset(events: DataFrame, action: str = "carts", negatives: int = 50
     scores = keep(plan_features.knn_long(train, valid_input, knn_k), "knn")
     pairs = ranks.select("session", "aid").unionByName(scores.select("session", "aid")).distinct()
     labelled = cand.label_candidates(pairs.withColumn("type", F.lit(action)), labels)
-    labelled = keep(cand.sample_negatives(cand.sessions_with_positives(labelled), negatives, seed), "sampled")
-    return with_features(labelled.select("session", "aid", "type", "target"), train, valid_input, ranks, scores,
+    sampled = cand.sample_negatives(cand.sessions_with_positives(labelled), negatives, seed)
+    if everything:
+        marks = keep(sampled.select("session", "aid", F.lit(True).alias("trained")), "sampled")
+        rows = keep(labelled.join(marks, ["session", "aid"], "left").select(
+            "session", "aid", "type", "target", F.coalesce("trained", F.lit(False)).alias("trained")), "labelled")
+    else:
+        rows = keep(sampled, "sampled").select("session", "aid", "type", "target")
+    return with_features(rows, train, valid_input, ranks, scores,
                          vectors, groups)
 
 

@@ -110,3 +110,20 @@ def test_jobs_on_tables_without_rows(spark, tmp_path):
                 jobs.recommend_orders, jobs.item_knn_cosine, jobs.recommend_from_factors, jobs.classifier_metrics,
                 jobs.read_submission, jobs.import_submission_files):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_the_best_products_are_found_though_blocks_are_skipped(spark):
+    rng = random.Random(5)
+    items = [(a, [rng.gauss(0, 1) * 0.9 ** (a // 20) for _ in range(4)]) for a in range(300)]
+    items += [(1000 + a, v) for a, v in items[:5]] + [(2000, None), (2001, [0.0] * 4)]
+    sessions = [(s, [rng.gauss(0, 1) for _ in range(4)]) for s in range(40)] + [(40, [0.0] * 4), (41, None)]
+    found = factors.top_k_by_dot(spark.createDataFrame(sessions, "session long, vector array<double>"),
+                                 spark.createDataFrame(items, "aid long, vector array<double>"), 7, 10, 30)
+    lists = {}
+    for r in found.orderBy("session", "rank").collect():
+        lists.setdefault(r["session"], []).append(r["aid"])
+    products = {s: [(-sum(x * y for x, y in zip(u, v)), a) for a, v in items if v] for s, u in sessions if u}
+    assert lists.keys() == products.keys()
+    for s, scored in products.items():
+        best = sorted((round(p, 12), a) for p, a in scored)[:7]
+        assert lists[s] == [a for _, a in best]
