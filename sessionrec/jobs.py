@@ -346,7 +346,7 @@ def recommend_next_item(spark, data_dir, k: int = 20):
 
 
 def _rule_list(spark, data_dir, t: str, k: int):
-    return plan_rules.rule_lists(_train(spark, data_dir), _test(spark, data_dir), k, types=(t,))[t]
+    return plan_rules.rule_lists(_train(spark, data_dir), _test(spark, data_dir), k, types=(t,)).drop("list")
 
 
 def recommend_clicks(spark, data_dir, k: int = 20):
@@ -628,7 +628,8 @@ def click_recall_validation(spark, data_dir, out_dir: str | None = None):
     clicks = storage.write_table(
         covisit.top_neighbors(covisit.covisit_clicks(logs), covisit.TOP_NEIGHBORS["clicks"]), f"{out}/matrix"
     )
-    recs = plan_rules.rule_lists(train, valid_input, 20, types=("clicks",), lists={"clicks": clicks})["clicks"]
+    recs = plan_rules.rule_lists(train, valid_input, 20, types=("clicks",),
+                                 neighbors=clicks.withColumn("matrix", F.lit("clicks"))).drop("list")
     recs = storage.write_table(recs, f"{out}/recommendations")
     pred = recs.groupBy("session").agg(F.collect_set("aid").alias("pred"))
     lab = labels.filter(F.col("type") == "clicks").select("session", F.array_distinct("ground_truth").alias("l"))
@@ -656,8 +657,8 @@ def recommender_comparison(spark, data_dir, k: int = 20, out_dir: str | None = N
     types = F.explode(F.array(*[F.lit(t) for t in TYPE_NAMES])).alias("type")
     for method, lists in same_for_all.items():
         storage.write_table(lists.select("session", "rank", "aid", types), f"{out}/lists/method={method}")
-    for t, lists in plan_rules.rule_lists(train, seen, k).items():
-        storage.write_table(lists.select("session", "rank", "aid", F.lit(t).alias("type")), f"{out}/lists/method=rules", mode="append")
+    storage.write_table(plan_rules.rule_lists(train, seen, k).select("session", "rank", "aid", F.col("list").alias("type")),
+                        f"{out}/lists/method=rules")
     return metrics.compare_recall(spark.read.parquet(f"{out}/lists"), labels.join(seen, "session", "left_semi"),
                                   [*same_for_all, "rules"], k)
 

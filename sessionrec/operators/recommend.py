@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionrec.functions.columns import recency, round9, top_k_per_group
 from sessionrec.operators.prepare import with_positions
+from sessionrec.sources.storage import materialize
 
 # Multiplier of an event's recency weight by its type (click, cart, order) in the rule scores.
 RULE_TYPE_MULTIPLIER = (0.5, 9.0, 0.5)
@@ -27,9 +28,8 @@ class RuleSpec:
     """How one action type's rule list is built.
 
     ``a``: start exponent of the recency weights. ``bonus``: the matrix whose
-    lists add a bonus in long sessions, and the event types whose items seed it.
-    ``votes``: ordered ``(matrix, seed types)``; ``None`` seeds with all
-    history. ``popular``: the type code whose most frequent items pad the list.
+    lists add a bonus in long sessions, and which of the session's items seed it.
+    ``votes``: ordered ``(matrix, seeds)``. ``popular``: the type code whose most frequent items pad the list.
     """
 
     a: float
@@ -38,121 +38,105 @@ class RuleSpec:
     popular: int
 
 
+#: Items that can seed a rule, by the type codes of their events.
+SEEDS = {"all": (0, 1, 2), "early": (0, 1), "buy": (1, 2)}
+
 RULES = {
-    "clicks": RuleSpec(a=0.1, bonus=None, votes=(("clicks", None),), popular=0),
-    "carts": RuleSpec(a=0.5, bonus=("carts_orders", (0, 1)),
-                      votes=(("clicks", None), ("carts_orders", None)), popular=1),
-    "orders": RuleSpec(a=0.5, bonus=("buy2buy", (1, 2)),
-                       votes=(("carts_orders", None), ("buy2buy", (1, 2))), popular=2),
+    "clicks": RuleSpec(a=0.1, bonus=None, votes=(("clicks", "all"),), popular=0),
+    "carts": RuleSpec(a=0.5, bonus=("carts_orders", "early"),
+                      votes=(("clicks", "all"), ("carts_orders", "all")), popular=1),
+    "orders": RuleSpec(a=0.5, bonus=("buy2buy", "buy"),
+                       votes=(("carts_orders", "all"), ("buy2buy", "buy")), popular=2),
 }
 
 
-def history(events: DataFrame) -> DataFrame:
-    """Distinct items per session with ``h_idx`` (0 = latest touched), ``first_pos`` and ``nh``."""
-    p = with_positions(events)
-    per = p.groupBy("session", "aid").agg(
-        F.max("pos").alias("last_pos"), F.min("pos").alias("first_pos")
-    )
-    w = Window.partitionBy("session").orderBy(F.col("last_pos").desc())
-    return per.withColumn("h_idx", F.row_number().over(w) - 1).withColumn(
-        "nh", F.count(F.lit(1)).over(Window.partitionBy("session"))
-    )
-
+def session_items(events: DataFrame, exponents) -> DataFrame:
+    """One row per session and item, with all that the rules ask of a session's own events.
 
-def _seeds(pos_events: DataFrame, types) -> DataFrame:
-    """Distinct items of the given types, latest first, as ``(session, seed, seed_idx)``."""
-    ev = pos_events if types is None else pos_events.filter(F.col("type").isin(*types))
-    per = ev.groupBy("session", "aid").agg(F.max("pos").alias("last_pos"))
-    w = Window.partitionBy("session").orderBy(F.col("last_pos").desc())
-    return per.select("session", F.col("aid").alias("seed"), (F.row_number().over(w) - 1).alias("seed_idx"))
+    ``first_pos`` is the item's first position, ``all_idx`` its place among the session's items from the latest on
+    (from 0), ``early_idx`` and ``buy_idx`` the same among items clicked or carted, and among items carted or ordered
+    (null for others). ``n_items`` counts the session's items. ``score_<i>`` is the weighted sum over the item's events
+    for each start exponent of ``exponents``.
+    """
+    multiplier = F.when(F.col("type") == 0, RULE_TYPE_MULTIPLIER[0]).when(
+        F.col("type") == 1, RULE_TYPE_MULTIPLIER[1]).otherwise(RULE_TYPE_MULTIPLIER[2])
+    last = {name: F.max(F.when(F.col("type").isin(*types), F.col("pos"))) for name, types in SEEDS.items()}
+    items = with_positions(events).groupBy("session", "aid").agg(
+        F.min("pos").alias("first_pos"), *[at.alias(f"_{name}") for name, at in last.items()],
+        *[F.sum(recency("pos", "n", a, single=2.0 ** a - 1.0) * multiplier).alias(f"score_{i}") for i, a in enumerate(exponents)])
 
+    def place(name: str):
+        order = Window.partitionBy("session").orderBy(F.col(f"_{name}").desc_nulls_last())
+        return F.when(F.col(f"_{name}").isNotNull(), F.row_number().over(order) - 1).alias(f"{name}_idx")
 
-def _neighbor_hits(seeds: DataFrame, lists: DataFrame, order: int) -> DataFrame:
-    nb = lists.select(F.col("aid").alias("seed"), F.col("aid_right").alias("aid"), F.col("rank").alias("nb_rank"))
-    return seeds.join(nb, "seed").select(
-        "session", "aid", F.struct(F.lit(order).alias("m"), "seed_idx", "nb_rank").alias("key")
-    )
+    return items.select("session", "aid", "first_pos", *[c for c in items.columns if c.startswith("score_")],
+                        *[place(name) for name in SEEDS], F.count(F.lit(1)).over(Window.partitionBy("session")).alias("n_items"))
 
 
-def rule_recommend(events: DataFrame, lists: dict, popular: DataFrame, spec: RuleSpec,
+def rule_recommend(events: DataFrame, neighbors: DataFrame, popular: DataFrame, rules: dict[str, RuleSpec],
                    k: int = 20) -> DataFrame:
-    """Rule list of one action type for every session of ``events``.
+    """Rule lists ``(list, session, aid, rank)`` of every session of ``events``, for all of ``rules`` at once.
 
-    ``lists`` maps matrix names to pruned neighbour tables ``(aid, aid_right, rank)``;
-    ``popular`` is ``(type, rank, aid)`` with the padding items per type code.
+    ``neighbors`` holds the pruned matrices ``(matrix, aid, aid_right, rank)``; ``popular`` is ``(type, rank, aid)`` with the
+    padding items per type code.
 
     Long session (at least ``k`` distinct items): ``Σ recency(a)·m[type]`` per
     item plus ``NEIGHBOR_BONUS`` per appearance in the bonus matrix's lists of
     the seed items; top ``k``, ties by first insertion. Short session: its
     history latest first, then the ``k`` most-voted neighbours (taken before
     history items are removed), then popular items not yet listed; cut at ``k``.
+
+    The session's items are computed once, meet the neighbour lists of all matrices in one join, and one aggregate and
+    one window order all lists.
     """
-    pe = with_positions(events)
-    hist = history(events)
-    long_s = hist.filter(F.col("nh") >= k).select("session").distinct()
-    short_hist = hist.filter(F.col("nh") < k)
-
-    # Long sessions: weighted history plus bonus.
-    single = 2.0 ** spec.a - 1.0
-    term = recency("pos", "n", spec.a, single=single) * F.when(F.col("type") == 0, RULE_TYPE_MULTIPLIER[0]) \
-        .when(F.col("type") == 1, RULE_TYPE_MULTIPLIER[1]).otherwise(RULE_TYPE_MULTIPLIER[2])
-    long_ev = pe.join(long_s, "session", "left_semi")
-    hscore = long_ev.groupBy("session", "aid").agg(
-        F.sum(term).alias("hs"), F.min("pos").alias("first_pos")
-    )
-    if spec.bonus is not None:
-        matrix, types = spec.bonus
-        bseeds = _seeds(long_ev, types)
-        bonus = _neighbor_hits(bseeds, lists[matrix], 0).groupBy("session", "aid").agg(
-            F.count(F.lit(1)).alias("nb"), F.min("key").alias("bkey")
-        )
-        scored = hscore.join(bonus, ["session", "aid"], "full_outer")
-    else:
-        scored = hscore.withColumn("nb", F.lit(None).cast("long")).withColumn(
-            "bkey", F.lit(None).cast("struct<m:int,seed_idx:int,nb_rank:int>")
-        )
-    score = F.coalesce(F.col("hs"), F.lit(0.0)) + F.lit(NEIGHBOR_BONUS) * F.coalesce(F.col("nb"), F.lit(0))
-    long_ranked = top_k_per_group(
-        scored.withColumn("score", round9(score)),
-        "session",
-        [
-            F.col("score").desc(),
-            F.col("first_pos").isNull(),
-            F.col("first_pos"),
-            F.col("bkey.seed_idx"),
-            F.col("bkey.nb_rank"),
-        ],
-        k,
-    ).select("session", "aid", "rank")
-
-    # Short sessions: history, votes, popular.
-    short_pe = pe.join(short_hist.select("session").distinct(), "session", "left_semi")
-    hits = None
-    for order, (matrix, types) in enumerate(spec.votes):
-        seeds = _seeds(short_pe, types)
-        h = _neighbor_hits(seeds, lists[matrix], order)
-        hits = h if hits is None else hits.unionByName(h)
-    votes = hits.groupBy("session", "aid").agg(F.count(F.lit(1)).alias("v"), F.min("key").alias("key"))
-    voted = top_k_per_group(votes, "session", [F.col("v").desc(), F.col("key")], k, "vrank")
-    voted = voted.join(short_hist.select("session", "aid"), ["session", "aid"], "left_anti")
-    tier0 = short_hist.select("session", "aid", F.lit(0).alias("tier"), F.col("h_idx").cast("long").alias("idx"))
-    tier1 = voted.select("session", "aid", F.lit(1).alias("tier"), F.col("vrank").cast("long").alias("idx"))
-    short_sessions = short_hist.select("session").distinct()
-    # The padding table holds at most k rows per type, so it is broadcast.
-    tier2 = (
-        short_sessions.withColumn("type", F.lit(spec.popular))
-        .join(F.broadcast(popular.filter(F.col("type") == spec.popular)
-                          .select("type", "aid", F.col("rank").cast("long").alias("idx"))), "type")
-        .select("session", "aid", F.lit(2).alias("tier"), "idx")
-        .join(tier0.select("session", "aid").unionByName(tier1.select("session", "aid")),
-              ["session", "aid"], "left_anti")
-    )
-    short_ranked = top_k_per_group(
-        tier0.unionByName(tier1).unionByName(tier2), "session", [F.col("tier"), F.col("idx")], k
-    ).select("session", "aid", "rank")
-    return long_ranked.unionByName(short_ranked).select(
-        "session", "aid", F.col("rank").cast("int")
-    )
+    exponents = sorted({r.a for r in rules.values()})
+    items = materialize(session_items(events, exponents), events.sparkSession, "session_items").withColumn(
+        "long", F.col("n_items") >= k)
+
+    def use(name: str, order: int, seeds: str, long: bool):
+        idx = F.col(f"{seeds}_idx")
+        return F.when((F.col("long") == long) & idx.isNotNull(), F.struct(
+            F.lit(name).alias("list"), F.lit(order).alias("m"), idx.alias("seed_idx")))
+
+    uses: dict[str, list] = {}
+    for name, rule in rules.items():
+        if rule.bonus:
+            uses.setdefault(rule.bonus[0], []).append(use(name, 0, rule.bonus[1], True))
+        for order, (matrix, seeds) in enumerate(rule.votes):
+            uses.setdefault(matrix, []).append(use(name, order, seeds, False))
+    seeds = items.select("session", F.col("aid").alias("seed"), F.explode(F.array(*[
+        F.struct(F.lit(matrix).alias("matrix"), F.array_compact(F.array(*found)).alias("uses"))
+        for matrix, found in uses.items()])).alias("s")).select("session", "seed", "s.*").filter(F.size("uses") > 0)
+    hits = seeds.join(neighbors.select("matrix", F.col("aid").alias("seed"), "aid_right", F.col("rank").alias("nb_rank")),
+                      ["matrix", "seed"])
+    hits = hits.select("session", F.col("aid_right").alias("aid"), "nb_rank", F.explode("uses").alias("u")).groupBy(
+        F.col("u.list").alias("list"), "session", "aid").agg(
+        F.count(F.lit(1)).alias("votes"), F.min(F.struct("u.m", "u.seed_idx", "nb_rank")).alias("key"))
+
+    own = items.select("session", "aid", "first_pos", "all_idx", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("list"), F.col(f"score_{exponents.index(rule.a)}").alias("score"))
+        for name, rule in rules.items()])).alias("s")).select("s.list", "session", "aid", "s.score", "first_pos", "all_idx")
+    lists = F.explode(F.array(*[F.struct(F.lit(name).alias("list"), F.lit(rule.popular).alias("type")) for name, rule in rules.items()]))
+    # The table of popular items holds at most 20 rows per type, so it is broadcast.
+    padding = items.filter("all_idx = 0 and not long").select("session", lists.alias("l")).select("session", "l.*").join(
+        F.broadcast(popular.select("type", "aid", F.col("rank").alias("pop_rank"))), "type")
+    every = own.unionByName(hits, allowMissingColumns=True).unionByName(
+        padding.select("list", "session", "aid", "pop_rank"), allowMissingColumns=True)
+    merged = every.groupBy("list", "session", "aid").agg(
+        *[F.max(c).alias(c) for c in ("score", "first_pos", "all_idx", "votes", "pop_rank")], F.min("key").alias("key"))
+
+    per_list = Window.partitionBy("list", "session")
+    voted = F.row_number().over(per_list.orderBy(F.col("votes").desc_nulls_last(), "key"))
+    merged = merged.withColumn("_voted", F.when(F.col("votes").isNotNull(), voted)).withColumn(
+        "long", F.max("all_idx").over(per_list) + 1 >= k)
+    total = round9(F.coalesce("score", F.lit(0.0)) + F.lit(NEIGHBOR_BONUS) * F.coalesce("votes", F.lit(0)))
+    tier = F.when(F.col("all_idx").isNotNull(), 0).when(F.col("_voted") <= k, 1).when(F.col("pop_rank").isNotNull(), 2)
+    place = F.when(tier == 0, F.col("all_idx")).when(tier == 1, F.col("_voted")).otherwise(F.col("pop_rank"))
+    ranked = merged.withColumn("total", F.when(F.col("long"), total)).withColumn(
+        "tier", F.when(~F.col("long"), tier)).withColumn("place", F.when(~F.col("long"), place)).filter("long or tier is not null")
+    return top_k_per_group(ranked, ["list", "session"], [
+        F.col("total").desc(), F.col("tier"), F.col("place"), F.col("first_pos").isNull(), F.col("first_pos"),
+        F.col("key.seed_idx"), F.col("key.nb_rank")], k).select("list", "session", "aid", F.col("rank").cast("int"))
 
 
 def popular_by_type(events: DataFrame, k: int = 20) -> DataFrame:

@@ -17,13 +17,9 @@ from sessionrec.sources.storage import materialize
 from sessionrec.sources.tables import unique_events
 
 
-def pruned_matrices(log: DataFrame, names=("clicks", "carts_orders", "buy2buy")) -> dict[str, DataFrame]:
-    """The pruned neighbour lists ``(aid, aid_right, weight, rank)`` of the named matrices.
-
-    They are written once to the shared folder, since several branches of the rules read each of them.
-    """
-    stored = materialize(covisit.pruned_edges(log, names), log.sparkSession, "pruned_matrices")
-    return {n: stored.filter(F.col("matrix") == n).drop("matrix") for n in names}
+def pruned_matrices(log: DataFrame, names=("clicks", "carts_orders", "buy2buy")) -> DataFrame:
+    """The pruned neighbour lists of the named matrices, ``(matrix, aid, aid_right, weight, rank)``, written once."""
+    return materialize(covisit.pruned_edges(log, names), log.sparkSession, "pruned_matrices")
 
 
 def merged_full_edges(log: DataFrame) -> DataFrame:
@@ -38,25 +34,20 @@ def merged_full_edges(log: DataFrame) -> DataFrame:
 
 
 def rule_lists(train: DataFrame, events: DataFrame, k: int = 20, types=("clicks", "carts", "orders"),
-               lists: dict | None = None) -> dict[str, DataFrame]:
-    """Rule lists ``(session, aid, rank)`` per action type for the sessions of ``events``.
+               neighbors: DataFrame | None = None) -> DataFrame:
+    """Rule lists ``(list, session, aid, rank)`` of the named action types for the sessions of ``events``.
 
-    ``train`` is the training log; matrices come from it plus ``events``.
+    ``train`` is the training log; matrices come from it plus ``events``, unless ``neighbors`` holds those that the rules use.
     """
-    if lists is None:
+    rules = {t: RULES[t] for t in types}
+    if neighbors is None:
         log = unique_events(train.unionByName(events.select(*train.columns)))
-        needed = set()
-        for t in types:
-            spec = RULES[t]
-            needed.update(m for m, _ in spec.votes)
-            if spec.bonus:
-                needed.add(spec.bonus[0])
-        lists = pruned_matrices(log, tuple(sorted(needed)))
-    popular = popular_by_type(events, 20)
-    return {t: rule_recommend(events, lists, popular, RULES[t], k) for t in types}
+        needed = {m for rule in rules.values() for m, _ in (*rule.votes, *([rule.bonus] if rule.bonus else []))}
+        neighbors = pruned_matrices(log, tuple(sorted(needed)))
+    return rule_recommend(events, neighbors, popular_by_type(events, 20), rules, k)
 
 
 def rule_candidates(train: DataFrame, events: DataFrame, k: int = 200) -> DataFrame:
     """One row per distinct ``(session, aid)`` of the three rule lists with their three ranks."""
-    lists = rule_lists(train, events, k)
-    return merge_candidate_ranks({"clicks": lists["clicks"], "carts": lists["carts"], "orders": lists["orders"]})
+    lists = materialize(rule_lists(train, events, k), events.sparkSession, "rule_lists")
+    return merge_candidate_ranks({t: lists.filter(F.col("list") == t) for t in ("clicks", "carts", "orders")})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionrec import jobs
 from sessionrec.functions.columns import type_code
-from sessionrec.operators import factors, features, knn, metrics, profile
+from sessionrec.operators import factors, features, knn, metrics, profile, recommend
 
 
 def test_type_names_lose_all_white_space_around_them(spark):
@@ -127,3 +127,26 @@ def test_the_best_products_are_found_though_blocks_are_skipped(spark):
     for s, scored in products.items():
         best = sorted((round(p, 12), a) for p, a in scored)[:7]
         assert lists[s] == [a for _, a in best]
+
+
+def test_cart_and_order_rules_by_hand(spark):
+    neighbors = spark.createDataFrame([
+        ("clicks", 1, 10, 1), ("clicks", 1, 11, 2), ("clicks", 2, 10, 1),
+        ("carts_orders", 2, 11, 1), ("carts_orders", 2, 12, 2), ("carts_orders", 3, 10, 1),
+        ("buy2buy", 3, 20, 1), ("buy2buy", 1, 21, 1),  # item 1 was only clicked, so it seeds no buy2buy vote
+        ("carts_orders", 6, 4, 1), ("carts_orders", 5, 4, 1), ("buy2buy", 6, 4, 1), ("buy2buy", 5, 4, 1),
+    ], "matrix string, aid long, aid_right long, rank int")
+    popular = spark.createDataFrame([(1, 1, 2), (1, 2, 30), (2, 1, 40)], "type int, rank int, aid long")
+    rules = {name: recommend.RULES[name] for name in ("carts", "orders")}
+
+    def lists(rows, k):
+        found = recommend.rule_recommend(spark.createDataFrame(
+            [(1, aid, at, kind) for at, (aid, kind) in enumerate(rows)], "session long, aid long, ts long, type int"),
+            neighbors, popular, rules, k).orderBy("list", "rank").collect()
+        return {name: [r["aid"] for r in found if r["list"] == name] for name in rules}
+
+    short = [(1, 0), (2, 1), (3, 2)]
+    assert lists(short, 5) == {"carts": [3, 2, 1, 10, 11], "orders": [3, 2, 1, 10, 11]}
+    assert lists(short, 8) == {"carts": [3, 2, 1, 10, 11, 12, 30], "orders": [3, 2, 1, 10, 11, 12, 20, 40]}
+    # Weights 0.21, 0.34 and 9; the carts rule adds 0.1 to item 4 for both clicked and carted seeds, the orders rule once.
+    assert lists([(4, 0), (5, 0), (6, 1)], 3) == {"carts": [6, 4, 5], "orders": [6, 5, 4]}
