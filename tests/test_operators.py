@@ -114,13 +114,13 @@ def _rule_inputs(spark):
         "aid bigint, aid_right bigint, weight double, rank int",
     )
     popular = spark.createDataFrame([(0, 1, 50), (0, 2, 51), (0, 3, 7)], "type int, rank int, aid bigint")
-    return {"clicks": lists}, popular
+    return lists.withColumn("matrix", F.lit("clicks")), popular
 
 
 def test_click_rules_short_session_history_votes_then_popular(spark, events_of):
     lists, popular = _rule_inputs(spark)
     ev = events_of([(1, 1, 0, 0), (1, 2, 10, 0)])
-    got = recommend.rule_recommend(ev, lists, popular, recommend.RULES["clicks"], 6).orderBy("rank").collect()
+    got = recommend.rule_recommend(ev, lists, popular, {"clicks": recommend.RULES["clicks"]}, 6).orderBy("rank").collect()
     # History latest first, then 8 (two votes) before 7 and 9 (one each, 7 by seed order), then popular 50.
     assert [r["aid"] for r in got] == [2, 1, 8, 9, 7, 50]
 
@@ -128,7 +128,7 @@ def test_click_rules_short_session_history_votes_then_popular(spark, events_of):
 def test_click_rules_long_session_weighs_history(spark, events_of):
     lists, popular = _rule_inputs(spark)
     ev = events_of([(1, 1, 0, 0), (1, 2, 10, 1), (1, 3, 20, 0)])
-    got = recommend.rule_recommend(ev, lists, popular, recommend.RULES["clicks"], 3).orderBy("rank").collect()
+    got = recommend.rule_recommend(ev, lists, popular, {"clicks": recommend.RULES["clicks"]}, 3).orderBy("rank").collect()
     # The cart of 2 weighs 9, so 2 leads; 3 is later than 1.
     assert [r["aid"] for r in got] == [2, 3, 1]
 
