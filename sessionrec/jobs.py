@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.functions.columns import TYPE_NAMES, round9, top_k_per_group
+from sessionrec.functions.columns import MS_PER_DAY, TYPE_NAMES, round9, top_k_per_group
 from sessionrec.operators import candidates as cand
 from sessionrec.operators import (
     covisit, factors, features, knn, learn, metrics, prepare, profile, ranking, recommend, weights,
@@ -30,6 +31,7 @@ from sessionrec.streaming import jobs as streams
 log = logging.getLogger("sessionrec")
 
 DEFAULT_SOURCES = ("rules_v1", "knn_tfidf", "reranked")
+WEEK_MS = 7 * MS_PER_DAY
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -663,6 +665,56 @@ def recommender_comparison(spark, data_dir, k: int = 20, out_dir: str | None = N
                                   [*same_for_all, "rules"], k)
 
 
+def weekly_backtest(spark, data_dir, weeks: int = 3, k: int = 20, out_dir: str | None = None):
+    """Recall of the rule lists in the last ``weeks`` weeks of the log and, as week ``weeks + 1``, in the test week.
+
+    Each week is split off as :func:`validation_split` does, so its lists come from the log before it. How far the weeks lie
+    apart shows how much of a change in a local score is chance. The splits and lists of every week are written.
+    """
+    out = _out(spark, "weekly_backtest", out_dir)
+    storage.checkpoint_root(spark)
+    events = storage.write_table(_train(spark, data_dir), f"{out}/events")
+
+    def recall(week: int) -> DataFrame:
+        if week <= weeks:
+            start = prepare.VALID_START_MS - (weeks - week) * WEEK_MS
+            parts = prepare.validation_split(events, start, start + WEEK_MS)
+        else:
+            parts = events, _test(spark, data_dir), cand.label_lists(tables.test_labels(spark, data_dir))
+        log_before, seen, labels = (storage.write_table(part, f"{out}/week={week}/{name}")
+                                    for part, name in zip(parts, ("log", "input", "labels")))
+        lists = storage.write_table(plan_rules.rule_lists(log_before, seen, k), f"{out}/week={week}/lists")
+        lists = lists.select(F.lit("rules").alias("method"), F.col("list").alias("type"), "session", "rank", "aid")
+        compared = metrics.compare_recall(lists, labels.join(seen, "session", "left_semi"), ["rules"], k)
+        return compared.select(F.lit(week).alias("week"), "type", "recall")
+
+    with ThreadPoolExecutor(weeks + 1) as pool:
+        return reduce(DataFrame.unionByName, pool.map(recall, range(1, weeks + 2)))
+
+
+#: Unions of candidate sources that :func:`candidate_source_comparison` compares.
+SOURCE_UNIONS = {"+".join(parts): parts for parts in (
+    ("rules",), ("tfidf",), ("rules", "tfidf"), ("rules", "cosine"), ("rules", "tfidf", "cosine"))}
+
+
+def candidate_source_comparison(spark, data_dir, out_dir: str | None = None):
+    """Hit rate and size of five unions of candidate sources on the local validation sessions, to choose the ranker's.
+
+    ``rules`` are the three rule lists (top 200), ``tfidf`` and ``cosine`` the items scored by neighbours of that kind (top 100),
+    with action and with recency weights. Each source's candidates are written.
+    """
+    out = _out(spark, "candidate_source_comparison", out_dir)
+    train, seen, labels = ranker_data.stored_split(_train(spark, data_dir))
+    scored = storage.materialize(
+        plan_features.knn_long(tables.unique_events(train.unionByName(seen)), seen, 100), spark, "knn_scores")
+    lists = {"rules": plan_rules.rule_candidates(train, seen, 200)}
+    lists |= {kind: scored.filter(F.col("run").endswith(kind)) for kind in ("tfidf", "cosine")}
+    for source, found in lists.items():
+        storage.write_table(found.select("session", "aid").distinct(), f"{out}/candidates/source={source}")
+    return metrics.compare_candidate_sources(
+        spark.read.parquet(f"{out}/candidates"), labels.join(seen, "session", "left_semi"), SOURCE_UNIONS)
+
+
 # ---------------------------------------------------------------- learned models
 
 
@@ -850,3 +902,17 @@ def popular_items_stream(spark, data_dir, k: int = 20, out_dir: str | None = Non
     return streams.popular_items_stream(
         spark, _stream_source(data_dir, "train_events"), f"{out}/counts", f"{out}/checkpoint", k
     )
+
+
+def live_recommendations(spark, data_dir, k: int = 20, out_dir: str | None = None):
+    """Current lists of all sessions in the text log, read as a stream: ``k`` items per action type.
+
+    Neighbours and popular items come from the training log. Started again with the same ``out_dir``, the job goes on where it
+    stopped.
+    """
+    out = _out(spark, "live_recommendations", out_dir)
+    storage.checkpoint_root(spark)
+    train = _train(spark, data_dir)
+    popular = storage.materialize(recommend.popular_by_type(train, 20), spark, "popular_items")
+    return streams.live_recommendations(spark, _stream_source(data_dir, "session_lines"), plan_rules.pruned_matrices(train),
+                                        popular, out, f"{out}/checkpoint", k)

@@ -45,6 +45,11 @@ def label_items(labels: DataFrame) -> DataFrame:
     return labels.select("session", "type", F.explode("ground_truth").alias("aid")).dropDuplicates()
 
 
+def label_lists(labels: DataFrame) -> DataFrame:
+    """One ``ground_truth`` list of distinct items per session and type, also where several rows hold its labels."""
+    return label_items(labels).groupBy("session", "type").agg(F.sort_array(F.collect_set("aid")).alias("ground_truth"))
+
+
 def label_candidates(candidates: DataFrame, labels: DataFrame, key: str = "type") -> DataFrame:
     """``target`` = 1 if the candidate is in that session's ground truth for the type.
 

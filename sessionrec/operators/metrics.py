@@ -399,3 +399,35 @@ def compare_recall(recommended: DataFrame, labels: DataFrame, methods: list[str]
         "method", "type", "weight", F.coalesce(F.try_divide("hits", "gt"), F.lit(0.0)).alias("recall"))
     total = recall.groupBy("method").agg(F.sum(F.col("weight") * F.col("recall")).alias("recall"))
     return recall.drop("weight").unionByName(total.select("method", F.lit("total").alias("type"), "recall"))
+
+
+def compare_candidate_sources(candidates: DataFrame, labels: DataFrame, unions: dict[str, tuple[str, ...]]) -> DataFrame:
+    """How well each union of candidate sources covers the labels, and how many candidates it takes, per action type.
+
+    ``candidates`` is ``source, session, aid``; ``unions`` names the sources that each compared union pools. An item that
+    several sources list counts once. ``labelled_sessions`` are the sessions of ``labels``, ``hit_sessions`` those with a label
+    among their candidates; ``n_candidates`` and ``positives`` count the hit sessions' candidates and the labels among them.
+    Each session's candidates are counted once for all unions and types.
+    """
+    from sessionrec.operators.candidates import label_items
+
+    names = list(unions)
+    listed = candidates.groupBy("session", "aid").agg(F.collect_set("source").alias("_sources")).select("session", "aid", *[
+        F.arrays_overlap("_sources", F.array(*[F.lit(s) for s in unions[name]])).cast("int").alias(f"_in{i}")
+        for i, name in enumerate(names)])
+    sizes = listed.groupBy("session").agg(*[F.sum(f"_in{i}").alias(f"_size{i}") for i in range(len(names))])
+    found = label_items(labels).join(listed, ["session", "aid"], "left").groupBy("session", "type").agg(
+        *[F.coalesce(F.sum(f"_in{i}"), F.lit(0)).alias(f"_found{i}") for i in range(len(names))])
+    per = found.join(sizes, "session", "left").select("type", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("sources"), F.col(f"_found{i}").alias("found"), F.col(f"_size{i}").alias("size"))
+        for i, name in enumerate(names)])).alias("u")).select("type", "u.*")
+    hit = F.col("found") > 0
+    totals = per.groupBy("sources", "type").agg(
+        F.count(F.lit(1)).alias("labelled_sessions"), count_if(hit).alias("hit_sessions"),
+        F.sum(F.when(hit, F.col("size"))).alias("n_candidates"), F.sum("found").alias("positives"))
+    grid = labels.sparkSession.createDataFrame([(n, t) for n in names for t in TYPE_NAMES], "sources string, type string")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("labelled_sessions", "hit_sessions", "n_candidates", "positives")}
+    return grid.join(totals, ["sources", "type"], "left").select(
+        "sources", "type", counts["labelled_sessions"], counts["hit_sessions"],
+        safe_ratio("hit_sessions", "labelled_sessions").alias("hit_rate"), counts["n_candidates"], counts["positives"])

@@ -18,6 +18,7 @@ from sessionrec.functions.columns import (
     top_k_per_group,
 )
 from sessionrec.operators.prepare import VALID_START_MS
+from sessionrec.sources.storage import materialize
 
 SCOPES = TYPE_NAMES + ["all"]
 
@@ -211,44 +212,60 @@ def catalog_overlap(train: DataFrame, test: DataFrame, rare_below: int = 5,
     )
 
 
+def ordered_counts(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys, value, n, part``: how often each value occurs per group, written in order of groups and values.
+
+    ``part`` numbers the ranges that the rows were dealt to, so a group with many values spreads over several.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counts.repartitionByRange(*keys, value).withColumn("part", F.spark_partition_id()),
+                       values.sparkSession, "ordered_counts")
+
+
+def nearest_rank(counts: DataFrame, keys: list[str], value: str, share: float) -> DataFrame:
+    """``keys, value``: per group the smallest value with at least ``share`` of all values at or below it.
+
+    ``counts`` comes from :func:`ordered_counts`. Totals per range tell which one holds the wanted value, and only that
+    one is sorted.
+    """
+    group = Window.partitionBy(*keys)
+    ranges = counts.groupBy(*keys, "part").agg(F.sum("n").alias("_in")).withColumn("_all", F.sum("_in").over(group)).withColumn(
+        "_before", F.sum("_in").over(group.orderBy("part")) - F.col("_in"))
+    holding = ranges.filter(((F.col("_before") + F.col("_in")) / F.col("_all") >= share) & (F.col("_before") / F.col("_all") < share))
+    upto = F.col("_before") + F.sum("n").over(group.orderBy(value))
+    return counts.join(holding, [*keys, "part"]).withColumn("_upto", upto).filter(F.col("_upto") / F.col("_all") >= share).groupBy(
+        *keys).agg(F.min(value).alias(value))
+
+
 def feature_drift(features: DataFrame, side: F.Column, bins: int = 20,
                   upper_pct: float = 0.95) -> DataFrame:
     """Binned shares of every numeric feature per side, below each side's ``upper_pct`` percentile.
 
-    ``features`` has one row per entity; ``side`` labels each row. The
-    percentile is the nearest-rank one (``percentile_disc``), whose buffer holds
-    one count per distinct value, not one entry per row.
+    ``features`` has one row per entity; ``side`` labels each row. The percentile is the nearest-rank one. Everything is
+    computed from how often each value occurs, so the features are read once.
     """
     num = [c for c, t in features.dtypes if c != "session" and t in ("bigint", "int", "double", "float")]
-    long = features.select(
+    values = features.select(
         side.alias("side"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                             for c in num])).alias("kv"),
     ).select("side", "kv.feature", "kv.value").filter(F.col("value").isNotNull())
-    cut = long.groupBy("feature", "side").agg(
-        F.expr(f"percentile_disc({upper_pct}) WITHIN GROUP (ORDER BY value)").alias("p")
-    )
-    kept = long.join(cut, ["feature", "side"]).filter(F.col("value") <= F.col("p"))
-    rng = kept.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    keys = ["feature", "side"]
+    counts = ordered_counts(values, keys, "value")
+    cut = nearest_rank(counts, keys, "value", upper_pct).withColumnRenamed("value", "p")
+    kept = counts.join(cut, keys).filter(F.col("value") <= F.col("p"))
+    totals = kept.groupBy(*keys).agg(F.sum("n").alias("total"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    both = Window.partitionBy("feature")
+    totals = totals.withColumn("lo", F.min("lo").over(both)).withColumn("hi", F.max("hi").over(both))
     width = (F.col("hi") - F.col("lo")) / bins
-    nb = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
-    binned = kept.join(rng, "feature").withColumn(
+    spread = F.col("hi") > F.col("lo")
+    place = F.when(spread, F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(bins - 1))).otherwise(0)
+    found = kept.join(totals, keys).groupBy(*keys, place.cast("int").alias("bin")).agg(F.sum("n").alias("c"))
+    grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.when(spread, bins - 1).otherwise(0))))
+    return grid.join(found, [*keys, "bin"], "left").select(
+        *keys,
         "bin",
-        F.when(F.col("hi") > F.col("lo"),
-               F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(bins - 1)))
-        .otherwise(F.lit(0)).cast("int"),
-    )
-    counts = binned.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("c"))
-    totals = kept.groupBy("feature", "side").agg(F.count(F.lit(1)).alias("total"))
-    grid = totals.join(rng, "feature").select(
-        "feature", "side", "total", "lo", "hi", F.explode(F.sequence(F.lit(0), nb - 1)).alias("bin")
-    )
-    return grid.join(counts, ["feature", "side", "bin"], "left").select(
-        "feature",
-        "side",
-        F.col("bin").cast("int"),
-        (F.col("lo") + F.col("bin") * F.when(F.col("hi") > F.col("lo"), width).otherwise(0.0))
-        .alias("lo_edge"),
+        (F.col("lo") + F.col("bin") * F.when(spread, width).otherwise(0.0)).alias("lo_edge"),
         safe_ratio(F.coalesce(F.col("c"), F.lit(0)), "total").alias("share"),
     )
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Both jobs keep their progress and state in a checkpoint folder and write each
+The jobs keep their progress and state in a checkpoint folder and write each
 micro-batch to a folder named by its batch id with ``overwrite``. A batch that
 is replayed after a failure rewrites exactly its own folder, so restarts never
 lose or repeat rows. Exactly-repeated input rows are dropped by a streaming
@@ -11,18 +11,20 @@ with the RocksDB state store provider
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrec.functions.columns import EVENT_COLUMNS, top_k_per_group
-from sessionrec.sources.ingest import RAW_SESSION_SCHEMA, split_events
+from sessionrec.operators.recommend import RULES, rule_recommend
+from sessionrec.sources.ingest import RAW_SESSION_SCHEMA, parse_session_lines, split_events, tag_events
 
 TRAIN_EVENT_SCHEMA = "session bigint, aid bigint, ts bigint, type int"
+LINE_SCHEMA = "line_id bigint, line string"
 
 
-def _batch_writer(path: str, partition_by=None):
+def _batch_writer(path: str, partition_by=None, result=None):
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
+        w = (result(df) if result else df).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(f"{path}/batch_id={batch_id}")
@@ -30,10 +32,13 @@ def _batch_writer(path: str, partition_by=None):
 
 
 def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by=None, mode: str = "append",
-         once: bool = True):
-    """Start the query; with ``once`` process what is available now and wait for it."""
+         once: bool = True, result=None):
+    """Start the query; with ``once`` process what is available now and wait for it.
+
+    What is written of a batch is ``result`` of it, or the batch itself.
+    """
     q = (
-        stream.writeStream.foreachBatch(_batch_writer(sink, partition_by))
+        stream.writeStream.foreachBatch(_batch_writer(sink, partition_by, result))
         .option("checkpointLocation", checkpoint)
         .outputMode(mode)
     )
@@ -99,3 +104,35 @@ def current_top_items(spark: SparkSession, sink: str, k: int = 20) -> DataFrame:
     counts = spark.read.parquet(sink).groupBy("day", "scope", "aid").agg(F.max("n_events").alias("n_events"))
     top = top_k_per_group(counts, ["day", "scope"], [F.col("n_events").desc(), F.col("aid")], k)
     return top.select("day", "scope", F.col("rank").cast("int"), "aid", "n_events")
+
+
+def unusable_input(parsed: DataFrame) -> DataFrame:
+    """Lines that cannot be read, with ``line_id``, and events that cannot be mapped, with their session; both with a reason."""
+    events = tag_events(parsed.filter("reason is null")).filter("reason is not null").drop("type")
+    return parsed.filter("reason is not null").select("line_id", "reason").unionByName(events, allowMissingColumns=True)
+
+
+def live_recommendations(spark: SparkSession, source: str, neighbors: DataFrame, popular: DataFrame, sink: str,
+                         checkpoint: str, k: int = 20, max_files_per_trigger: int = 1, once: bool = True) -> DataFrame:
+    """Lists of ``k`` items per session and action type, kept up to date while session lines arrive in ``source``.
+
+    A session's events may be spread over lines and batches in any order; repeated ones change nothing. The state holds each
+    session's distinct events, and a batch makes new lists only for the sessions it touches, by the rules of
+    :func:`rule_recommend` with the given ``neighbors`` and ``popular`` items. Lists go to ``<sink>/lists``, lines and events that
+    cannot be used to ``<sink>/quarantine``. Returns the current lists, as :func:`current_lists` reads them.
+    """
+    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    parsed = parse_session_lines(lines)
+    _run(unusable_input(parsed), f"{sink}/quarantine", f"{checkpoint}/quarantine", once=once)
+    sessions = tag_events(parsed.filter("reason is null")).filter("reason is null").groupBy("session").agg(
+        F.collect_set(F.struct("aid", "ts", "type")).alias("events"))
+    _run(sessions, f"{sink}/lists", f"{checkpoint}/lists", mode="update", once=once, result=lambda touched: rule_recommend(
+        touched.select("session", F.inline("events")), neighbors, popular, RULES, k))
+    return current_lists(spark, f"{sink}/lists")
+
+
+def current_lists(spark: SparkSession, lists: str) -> DataFrame:
+    """``session, type, rank, aid``: what the last batch that touched a session recommends for it."""
+    rows = spark.read.schema("list string, session bigint, aid bigint, rank int, batch_id bigint").parquet(lists)
+    last = F.max("batch_id").over(Window.partitionBy("session"))
+    return rows.withColumn("_last", last).filter("batch_id = _last").select("session", F.col("list").alias("type"), "rank", "aid")

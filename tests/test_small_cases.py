@@ -150,3 +150,20 @@ def test_cart_and_order_rules_by_hand(spark):
     assert lists(short, 8) == {"carts": [3, 2, 1, 10, 11, 12, 30], "orders": [3, 2, 1, 10, 11, 12, 20, 40]}
     # Weights 0.21, 0.34 and 9; the carts rule adds 0.1 to item 4 for both clicked and carted seeds, the orders rule once.
     assert lists([(4, 0), (5, 0), (6, 1)], 3) == {"carts": [6, 4, 5], "orders": [6, 5, 4]}
+
+
+def test_percentiles_by_nearest_rank_over_several_ranges(spark):
+    rng = random.Random(5)
+    groups = {"many": [rng.random() for _ in range(3000)], "ties": [float(i % 3) for i in range(40)], "one": [4.0],
+              "twenty": [float(i) for i in range(20)]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = profile.ordered_counts(rows, ["g"], "v")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert counts.filter("g = 'many'").select("part").distinct().count() > 1
+    for percent in (5, 50, 95, 100):
+        got = {r["g"]: r["v"] for r in profile.nearest_rank(counts, ["g"], "v", percent / 100).collect()}
+        assert got == {g: sorted(v)[-(-percent * len(v) // 100) - 1] for g, v in groups.items()}
+    assert sorted(r["n"] for r in counts.filter("g = 'ties'").collect()) == [13, 13, 14]
