@@ -11,6 +11,7 @@ write it, under a fresh folder below the session's ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -107,6 +108,18 @@ def canonical_events(spark: SparkSession, data_dir: str, since: int | None = Non
     return storage.write_table(ev, out, partition_by="split").select("session", "aid", "ts", "type", "split")
 
 
+def bucketed_events(spark: SparkSession, data_dir: str, table: str | None = None, buckets: int = 64,
+                    out_dir: str | None = None) -> DataFrame:
+    """The training log without repeats, stored in buckets of whole sessions and registered as a table.
+
+    Operators that work by session, such as :func:`profile.session_profile`, read ``spark.table(table)`` without moving an
+    event, so the log is shuffled once for all of them. At best a bucket holds some hundred megabytes.
+    """
+    out = _out(spark, "bucketed_events", out_dir)
+    events = tables.train_events(spark, data_dir, unique=False).repartition(buckets, "session").dropDuplicates()
+    return storage.write_bucketed(events, out, table or f"events_{uuid.uuid4().hex}", "session", ["session", "ts", "type", "aid"], buckets)
+
+
 def read_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per recommended item; rejected rows and tokens are written and counted."""
     rows = tables.submission_rows(spark, data_dir)

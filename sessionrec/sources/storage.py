@@ -58,3 +58,12 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     recomputed after an executor loss.
     """
     return write_table(df, job_dir(spark, name))
+
+
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, order, buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` in ``buckets`` files by hash of ``key``, each in the given order, and register it as ``table``.
+
+    Aggregates, windows and joins by ``key`` over the table need no shuffle. An existing table of that name is an error.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
