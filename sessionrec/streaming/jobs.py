@@ -33,7 +33,7 @@ def _batch_writer(path: str, partition_by=None, result=None):
 
 def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by=None, mode: str = "append",
          once: bool = True, result=None):
-    """Start the query; with ``once`` process what is available now and wait for it.
+    """Start the query and wait until it has processed what is available now; without ``once`` it then goes on running.
 
     What is written of a batch is ``result`` of it, or the batch itself.
     """
@@ -46,6 +46,8 @@ def _run(stream: DataFrame, sink: str, checkpoint: str, partition_by=None, mode:
     running = q.start()
     if once:
         running.awaitTermination()
+    else:
+        running.processAllAvailable()
     return running
 
 

@@ -81,6 +81,32 @@ def test_later_events_replace_a_sessions_lists_and_bad_input_is_kept_aside(spark
     assert sorted(map(tuple, aside), key=str) == [(1, None, None, "not one JSON object"), (None, 5, 3, "unknown type: view")]
 
 
+def test_a_running_stream_updates_its_lists(spark, tmp_path):
+    neighbors = spark.createDataFrame([("clicks", 1, 7, 1)], "matrix string, aid long, aid_right long, rank int")
+    popular = spark.createDataFrame([(0, 9, 1)], "type int, aid long, rank int")
+
+    def arrive(number, aid):
+        line = '{"session": 5, "events": [{"aid": %d, "ts": %d, "type": "clicks"}]}' % (aid, number)
+        spark.createDataFrame([(number, line)], "line_id long, line string").coalesce(1).write.parquet(str(tmp_path / "in" / f"part{number}"))
+
+    def clicks(lists):
+        return [r["aid"] for r in lists.filter("type = 'clicks'").orderBy("rank").collect()]
+
+    arrive(0, 1)
+    before = set(spark.streams.active)
+    try:
+        first = streams.live_recommendations(spark, str(tmp_path / "in" / "part*"), neighbors, popular, str(tmp_path / "out"),
+                                             str(tmp_path / "checkpoint"), once=False)
+        assert clicks(first) == [1, 7, 9]
+        arrive(1, 2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        assert clicks(streams.current_lists(spark, str(tmp_path / "out" / "lists"))) == [2, 1, 7, 9]
+    finally:
+        for query in set(spark.streams.active) - before:
+            query.stop()
+
+
 def test_last_week_of_the_backtest_is_the_validation_split(spark, sf):
     rows = {(r["week"], r["type"]): r["recall"] for r in jobs.weekly_backtest(spark, sf).collect()}
     assert set(rows) == {(w, t) for w in (1, 2, 3, 4) for t in ("clicks", "carts", "orders", "total")}
