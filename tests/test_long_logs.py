@@ -1,8 +1,11 @@
-"""Long event logs are dealt to tasks by their rows."""
+"""Long event logs are dealt to tasks by their rows, and streams take many small files at once."""
 
 from __future__ import annotations
 
+import pytest
+
 from sessionrec.sources import tables
+from sessionrec.streaming import jobs as streams
 
 EVENTS = "session long, aid long, ts long, type int"
 
@@ -18,3 +21,27 @@ def test_a_long_log_gets_parts_by_its_rows(spark, tmp_path, monkeypatch):
     both = tables.unique_events(log.unionByName(spark.createDataFrame([(1, 1, 0, 0), (999, 1, 0, 0)], EVENTS)))
     assert both.rdd.getNumPartitions() >= 95
     assert sorted(map(tuple, both.collect())) == [*rows, (999, 1, 0, 0)]
+
+
+@pytest.fixture
+def settings_kept(spark):
+    before = spark.conf.get(streams.STATE_STORE)
+    yield
+    assert spark.conf.get(streams.STATE_STORE) == before
+
+
+def _files(spark, folder, rows, schema):
+    for number, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(folder / f"part{number}"))
+    return str(folder / "part*")
+
+
+def _batches(folder):
+    return len(list(folder.glob("batch_id=*")))
+
+
+def test_small_event_files_are_counted_in_one_batch(spark, tmp_path, settings_kept):
+    source = _files(spark, tmp_path / "in", [(1, 5, 0, 0), (2, 5, 1, 1), (1, 5, 0, 0), (3, 6, 2, 0)], EVENTS)
+    top = streams.popular_items_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [(r["aid"], r["n_events"]) for r in top.filter("scope = 'all'").orderBy("rank").collect()] == [(5, 2), (6, 1)]
+    assert _batches(tmp_path / "out") == 1
