@@ -45,3 +45,11 @@ def test_small_event_files_are_counted_in_one_batch(spark, tmp_path, settings_ke
     top = streams.popular_items_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert [(r["aid"], r["n_events"]) for r in top.filter("scope = 'all'").orderBy("rank").collect()] == [(5, 2), (6, 1)]
     assert _batches(tmp_path / "out") == 1
+
+
+def test_small_session_files_are_ingested_in_one_batch(spark, tmp_path, settings_kept):
+    rows = [(s, [(7, 10 * s, "clicks")]) for s in (1, 2, 1)]
+    source = _files(spark, tmp_path / "in", rows, streams.RAW_SESSION_SCHEMA)
+    kept = streams.ingest_sessions_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, kept.collect())) == [(1, 7, 10, 0), (2, 7, 20, 0)]
+    assert _batches(tmp_path / "out") == 1
