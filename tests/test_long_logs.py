@@ -53,3 +53,13 @@ def test_small_session_files_are_ingested_in_one_batch(spark, tmp_path, settings
     kept = streams.ingest_sessions_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted(map(tuple, kept.collect())) == [(1, 7, 10, 0), (2, 7, 20, 0)]
     assert _batches(tmp_path / "out") == 1
+
+
+def test_small_line_files_make_lists_in_one_batch(spark, tmp_path, settings_kept):
+    rows = [(n, '{"session": 5, "events": [{"aid": %d, "ts": %d, "type": "clicks"}]}' % (n, n)) for n in (1, 2, 3)]
+    neighbors = spark.createDataFrame([("clicks", 1, 7, 1)], "matrix string, aid long, aid_right long, rank int")
+    popular = spark.createDataFrame([(0, 9, 1)], "type int, aid long, rank int")
+    lists = streams.live_recommendations(spark, _files(spark, tmp_path / "in", rows, streams.LINE_SCHEMA), neighbors, popular,
+                                         str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [r["aid"] for r in lists.filter("type = 'clicks'").orderBy("rank").collect()] == [3, 2, 1, 7, 9]
+    assert _batches(tmp_path / "out" / "lists") == 1
