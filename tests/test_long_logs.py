@@ -23,6 +23,22 @@ def test_a_long_log_gets_parts_by_its_rows(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, both.collect())) == [*rows, (999, 1, 0, 0)]
 
 
+def test_parts_hold_as_many_events_whatever_the_number_of_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_EVENTS", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        for sessions in (200, 400):
+            folder = tmp_path / str(sessions)
+            spark.createDataFrame([(s, s % 7, t, 0) for s in range(sessions) for t in range(3)], EVENTS).write.parquet(
+                str(folder / "train_events.parquet"))
+            log = tables.train_events(spark, str(folder))
+            assert log.rdd.getNumPartitions() == sessions * 3 // 10
+            assert log.count() == sessions * 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture
 def settings_kept(spark):
     before = spark.conf.get(streams.STATE_STORE)
