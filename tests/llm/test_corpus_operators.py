@@ -359,3 +359,13 @@ def test_each_row_of_a_repeated_doc_id_is_judged_by_itself(spark):
     near = corpus_pipeline.remove_near_copies(spark, docs, "")
     assert sorted(map(tuple, near.where("doc_id is not null").collect())) == [(1, one), (2, two), (3, three), (4, "alone")]
     assert exact.where("doc_id is null").count() == near.where("doc_id is null").count() == 1
+
+
+def test_a_text_is_no_boilerplate_because_its_parts_stand_on_different_pages(spark):
+    words = "alder birch cedar dogwood elm fir ginkgo hazel ironwood juniper katsura larch".split()
+    notice = "all prices include tax and may change at any time without notice"
+    texts = [" ".join(words), " ".join([*words[:8], "stand", "here"]), " ".join(["there", *words[4:], "stand"])]
+    pages = spark.createDataFrame(
+        [(i, f"https://trees.example/{i}", f"<div>{text}</div><div>{notice}</div>") for i, text in enumerate(texts)],
+        "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(pages).collect()} == dict(enumerate(texts))
