@@ -1,15 +1,32 @@
-"""All weightings of item kNN are scored at once, for the items that sessions hold."""
+"""Neighbours of a session's items are added up in parts of equal work, and all weightings of item kNN at once."""
 
 from __future__ import annotations
 
 import pytest
 
-from sessionrec.operators import knn
+from sessionrec.operators import knn, recommend
 from sessionrec.plans import features as plan_features
 
 EVENTS = [(s, (s * 7 + t * (1 + s % 3)) % 11, 1000 * t, t % 3) for s in range(40) for t in range(4)]
 
 
+def _rule_lists(spark, events):
+    neighbors = spark.createDataFrame(
+        [(m, a, (a + d) % 11, d) for m in ("clicks", "carts_orders", "buy2buy") for a in range(11) for d in (1, 2, 3)],
+        "matrix string, aid long, aid_right long, rank int")
+    return recommend.rule_recommend(events, neighbors, recommend.popular_by_type(events, 3), recommend.RULES, 6)
+
+
+def test_rule_lists_of_many_sessions_come_in_parts_by_their_items(spark, events_of, monkeypatch):
+    events = events_of(EVENTS)
+    whole = sorted(map(tuple, _rule_lists(spark, events).collect()))
+    monkeypatch.setattr(recommend, "TASK_ITEMS", 2)
+    lists = _rule_lists(spark, events)
+    assert lists.rdd.getNumPartitions() >= 50
+    assert sorted(map(tuple, lists.collect())) == whole
+    assert "SortAggregate" not in lists._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("k", [2, 100])
 def test_scores_of_all_weightings_equal_those_of_each_alone(events_of, k):
     log, events = events_of(EVENTS), events_of(EVENTS[:30])
