@@ -42,3 +42,9 @@ def test_only_the_items_asked_for_get_neighbours(spark):
     asked = spark.createDataFrame([(1,), (1,)], "aid long")
     found = knn.item_knn_cosine(weights, 10, asked).collect()
     assert sorted((r["aid"], r["aid_right"], r["rank"]) for r in found) == [(1, 1, 1), (1, 2, 2)]
+
+
+def test_a_weighting_may_be_called_like_its_weight_column(spark):
+    weights = spark.createDataFrame([(1, 5, 2.0)], "session long, aid long, action double")
+    neighbors = spark.createDataFrame([(5, 6, 0.5)], "aid long, aid_right long, action double")
+    assert [tuple(r) for r in knn.knn_scores_multi(weights, neighbors, {"action": "action"}, 10).collect()] == [(1, 6, 1.0)]
